@@ -19,7 +19,7 @@ def duckdb_result(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -72,3 +72,18 @@ def assert_same(spark_df, root: str, sql: str, keys, tol: float = 1e-6) -> None:
             elif a != b:
                 bad.append((k, c, a, b))
     assert not bad, f"{len(bad)} mismatches, e.g. {bad[:5]}"
+
+
+def assert_same_multiset(spark_df, root: str, sql: str, tol: float = 1e-9) -> None:
+    """Same columns and the same rows with multiplicity, for results without a key."""
+    got = spark_df.toPandas()
+    want = duckdb_result(root, sql)
+    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    cols = list(got.columns)
+
+    def canon(pdf):
+        rows = [tuple(round(x, 9) if isinstance(x, float) else x for x in r)
+                for r in rows_of(pdf, cols)]
+        return sorted(rows, key=repr)
+
+    assert canon(got) == canon(want)
