@@ -47,3 +47,46 @@ def align_scores(latest: DataFrame, panel: DataFrame, meta: DataFrame | None = N
     if meta is not None:
         aligned = attach_meta_model(aligned, meta)
     return aligned
+
+
+# Hash buckets of the stored prediction table; an upsert rewrites only the buckets it touches.
+UPSERT_BUCKETS = 64
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("model_name", "id"), F.lit(UPSERT_BUCKETS)).cast("int")
+
+
+def upsert_predictions(spark, rows: DataFrame, out: str) -> DataFrame:
+    """Merge submissions into a stored table of current predictions keyed by model and id.
+
+    Two tables live under ``out``, both partitioned by a hash bucket of ``(model_name, id)``:
+    ``log`` keeps each distinct submission once, ``current`` the latest prediction per pair and
+    its number of distinct submission times. Only buckets that receive rows are rewritten
+    (dynamic partition overwrite). Applying the same rows twice changes nothing, and an older
+    submission never replaces a newer one, because ``current`` is always derived from the log.
+    """
+    from erawise.operators.live import path_exists
+    from erawise.session import checkpoint_root
+
+    log_path, current_path = f"{out}/log", f"{out}/current"
+    incoming = (rows.select("model_name", "id", "submitted_at",
+                            clean_double(F.col("prediction")).alias("prediction"))
+                .withColumn("bucket", _bucket()))
+    exists = path_exists(spark, log_path)
+    if exists:
+        touched = incoming.select("bucket").distinct()
+        stored = (spark.read.parquet(log_path)
+                  .join(F.broadcast(touched), "bucket", "left_semi")
+                  .select(*incoming.columns))
+        incoming = incoming.unionByName(stored)
+    log = incoming.dropDuplicates(["model_name", "id", "submitted_at"])
+    if exists:
+        checkpoint_root(spark)
+        log = log.checkpoint(eager=True)
+    dynamic = {"partitionOverwriteMode": "dynamic"}
+    log.write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(log_path)
+    current = latest_predictions(log, with_history=True).withColumn("bucket", _bucket())
+    current.write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(current_path)
+    return spark.read.parquet(current_path).select(
+        "model_name", "id", "prediction", "submitted_at", "n_submissions")
