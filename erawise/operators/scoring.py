@@ -216,3 +216,18 @@ def degradation_check(old_summary: DataFrame, new_summary: DataFrame,
     flagged = both.withColumn("degraded", F.coalesce(worse, F.lit(False)))
     return flagged.withColumn("retrain", F.max(F.col("degraded").cast("int")).over(
         Window.partitionBy()) == 1)
+
+
+def single_model_report(scored: DataFrame, features: Sequence[str],
+                        era_col: str = "era") -> DataFrame:
+    """Correlation and contribution statistics of one set of predictions.
+
+    ``scored`` holds ``era, prediction, target, meta_model`` and ``features``; contribution
+    uses the rows complete in all of them. One row per metric: ``metric, mean, std, sharpe,
+    max_drawdown, n_eras``.
+    """
+    corr = era_correlation(scored, [era_col], "prediction")
+    complete = scored.dropna(subset=["prediction", "target", "meta_model", *features])
+    mmc = era_contribution(complete, [era_col])
+    return score_summary(metric_scores(corr, mmc), ["metric"], era_col).select(
+        "metric", "mean", "std", "sharpe", "max_drawdown", "n_eras")

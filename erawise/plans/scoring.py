@@ -245,3 +245,19 @@ def per_era_user_metric(spark: SparkSession, root: str) -> DataFrame:
     return apply_per_era(frame, _spearman_metric,
                          "model_name string, era string, metric string, value double, "
                          "n_rows long")
+
+
+def prepared_validation_report(panel: DataFrame, predictions: DataFrame, meta: DataFrame,
+                               features: Sequence[str]) -> DataFrame:
+    """Statistics of fixed predictions on a panel's prepared (strided, embargoed) validation.
+
+    ``panel`` has ``id, era, data_type, target`` and ``features``; ``predictions`` is
+    ``(id, prediction)``; ``meta`` is ``(id, meta_model)``. One row per metric.
+    """
+    from erawise.operators.scoring import single_model_report
+    from erawise.plans.preparation import prepare_splits
+
+    validation = prepare_splits(panel, list(features)).where(F.col("split") == "validation")
+    scored = (validation.join(predictions.select("id", "prediction"), "id")
+              .join(meta.select("id", "meta_model"), "id", "left"))
+    return single_model_report(scored, features)

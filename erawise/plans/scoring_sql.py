@@ -8,6 +8,7 @@ an independent formulation from the bucketed ranking of the Spark jobs.
 from __future__ import annotations
 
 from erawise.functions.normal import inverse_normal_cdf_sql
+from erawise.plans.preparation_sql import embargo_ctes
 
 SMALL_FEATURES = ("feature_00", "feature_03", "feature_05", "feature_08", "feature_14",
                   "feature_17", "feature_22", "feature_24")
@@ -17,16 +18,17 @@ latest AS (
   SELECT model_name, id, CASE WHEN isnan(prediction) THEN NULL ELSE prediction END AS prediction,
          row_number() OVER (PARTITION BY model_name, id ORDER BY submitted_at DESC, prediction DESC) AS rn
   FROM model_predictions),
-val AS (SELECT DISTINCT id, era, target{features} FROM panel_rows WHERE data_type = 'validation'),
+val AS (SELECT DISTINCT id, era, target{features} FROM panel_rows
+        WHERE data_type = 'validation' {val_filter}),
 scored AS (
   SELECT l.model_name, v.id, v.era, l.prediction, v.target, mm.meta_model{vfeatures}
   FROM latest l JOIN val v ON l.id = v.id LEFT JOIN meta_model mm ON mm.id = v.id
   WHERE l.rn = 1)"""
 
 
-def _scored(features=SMALL_FEATURES) -> str:
+def _scored(features=SMALL_FEATURES, val_filter: str = "") -> str:
     return _SCORED.format(features="".join(f", {f}" for f in features),
-                          vfeatures="".join(f", v.{f}" for f in features))
+                          vfeatures="".join(f", v.{f}" for f in features), val_filter=val_filter)
 
 
 def _avg_rank(value: str, group: str) -> str:
@@ -99,11 +101,15 @@ SELECT model_name, era, score, n_rows FROM corr_out"""
 PER_ERA_MMC_SCORES_SQL = f"""WITH {_scored()},{_mmc_ctes('scored', 'model_name, era')}
 SELECT model_name, era, score, n_rows FROM mmc_out"""
 
-_ERA_SCORES = f"""{_scored()},{_corr_ctes('scored', 'model_name, era', 'prediction')},
+def _era_scores(val_filter: str = "") -> str:
+    return f"""{_scored(val_filter=val_filter)},{_corr_ctes('scored', 'model_name, era', 'prediction')},
 {_mmc_ctes('scored', 'model_name, era')},
 era_scores AS (SELECT model_name, 'corr' AS metric, era, score FROM corr_out
                UNION ALL SELECT model_name, 'mmc' AS metric, era, score FROM mmc_out)"""
 
+
+_ERA_SCORES = _era_scores()
+
 MODEL_METRICS_REPORT_SQL = f"""WITH {_ERA_SCORES},{_summary('era_scores', 'model_name, metric')}
 SELECT model_name, metric, mean, std, sharpe, max_drawdown, n_eras FROM summary"""
 
@@ -169,3 +175,8 @@ long_rows AS (SELECT * FROM base
 src AS (SELECT feature, era, target, CAST(code_raw AS DOUBLE) AS code FROM long_rows),
 {_corr_ctes('src', 'feature, era', 'code')}
 SELECT feature, era, score, n_rows FROM corr_out"""
+
+EMBARGOED_VALIDATION_REPORT_SQL = f"""WITH {embargo_ctes()},
+{_era_scores("AND era IN (SELECT era FROM p_kept WHERE data_type = 'validation')")},
+{_summary('era_scores', 'model_name, metric')}
+SELECT model_name, metric, mean, std, sharpe, max_drawdown, n_eras FROM summary"""
