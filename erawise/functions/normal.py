@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # AS 241 (Wichura 1988, Applied Statistics 37(3), 477-484) coefficients, lowest degree first.
@@ -63,6 +63,35 @@ def inverse_normal_cdf(u: Column) -> Column:
             .otherwise(tail))
 
 
+def with_inverse_normal_cdf(df: DataFrame, u_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col = inverse_normal_cdf(u_col)`` with the shared terms staged as columns.
+
+    ``q = u - 0.5``, the central argument and the tail argument ``r`` are each computed once
+    per row in their own projection (Catalyst keeps a projection whose output is referenced
+    several times), so the generated code stays small and compiles quickly.
+    """
+    u = F.col(u_col)
+    staged = df.select(
+        "*",
+        (u - F.lit(0.5)).alias("_inv_q"),
+        (F.lit(0.180625) - (u - F.lit(0.5)) * (u - F.lit(0.5))).alias("_inv_c"),
+        F.sqrt(-F.log(F.least(u, F.lit(1.0) - u))).alias("_inv_r"))
+    staged = staged.select("*", (F.col("_inv_r") - F.lit(1.6)).alias("_inv_near"),
+                           (F.col("_inv_r") - F.lit(5.0)).alias("_inv_far"))
+    q, c, r = F.col("_inv_q"), F.col("_inv_c"), F.col("_inv_r")
+    near, far = F.col("_inv_near"), F.col("_inv_far")
+    central = q * _horner(CENTRAL_NUMERATOR, c) / _horner(CENTRAL_DENOMINATOR, c)
+    tail = F.when(r <= F.lit(5.0),
+                  _horner(NEAR_TAIL_NUMERATOR, near) / _horner(NEAR_TAIL_DENOMINATOR, near)) \
+        .otherwise(_horner(FAR_TAIL_NUMERATOR, far) / _horner(FAR_TAIL_DENOMINATOR, far))
+    value = (F.when((u <= F.lit(0.0)) | (u >= F.lit(1.0)), F.lit(None).cast("double"))
+             .when(F.abs(q) <= F.lit(0.425), central)
+             .when(q < F.lit(0.0), -tail)
+             .otherwise(tail))
+    return staged.withColumn(out_col, value).drop(
+        "_inv_q", "_inv_c", "_inv_r", "_inv_near", "_inv_far")
+
+
 def rank_to_uniform(avg_rank: Column, n: Column) -> Column:
     """Map a 1-based tie-averaged rank among ``n`` values into (0, 1)."""
     return (avg_rank - F.lit(0.5)) / n

@@ -14,22 +14,22 @@ def clean_double(c: Column) -> Column:
 def latest_predictions(predictions: DataFrame, with_history: bool = False) -> DataFrame:
     """One current prediction per ``(model_name, id)``: the row with the latest ``submitted_at``.
 
-    Rows that share model, id and submission time are exact double posts, so taking the
-    greatest ``(submitted_at, prediction)`` pair is deterministic. The aggregation is partial
-    (map-side), so a pair submitted many times never gathers its rows in one place.
+    Rows that share model, id and submission time are exact double posts, so the choice is
+    deterministic. ``max_by`` keeps a fixed-width buffer, so this is a hash aggregation with a
+    map-side partial step: a pair submitted many times never gathers its rows in one place.
     ``with_history`` adds ``n_submissions``, the number of distinct submission times.
     """
-    latest = F.max(F.struct(F.col("submitted_at"),
-                            clean_double(F.col("prediction")).alias("prediction")))
+    prediction = clean_double(F.col("prediction"))
     if not with_history:
-        return (predictions.groupBy("model_name", "id").agg(latest.alias("_l"))
-                .select("model_name", "id", "_l.prediction", "_l.submitted_at"))
+        return predictions.groupBy("model_name", "id").agg(
+            F.max_by(prediction, F.col("submitted_at")).alias("prediction"),
+            F.max("submitted_at").alias("submitted_at"))
     per_time = (predictions.groupBy("model_name", "id", "submitted_at")
-                .agg(F.max(clean_double(F.col("prediction"))).alias("prediction")))
-    return (per_time.groupBy("model_name", "id")
-            .agg(F.max(F.struct("submitted_at", "prediction")).alias("_l"),
-                 F.count(F.lit(1)).alias("n_submissions"))
-            .select("model_name", "id", "_l.prediction", "_l.submitted_at", "n_submissions"))
+                .agg(F.max(prediction).alias("prediction")))
+    return per_time.groupBy("model_name", "id").agg(
+        F.max_by("prediction", "submitted_at").alias("prediction"),
+        F.max("submitted_at").alias("submitted_at"),
+        F.count(F.lit(1)).alias("n_submissions"))
 
 
 def attach_meta_model(df: DataFrame, meta: DataFrame, on: str = "id") -> DataFrame:

@@ -11,9 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erawise.functions.normal import gaussianize, signed_power
+from erawise.functions.normal import rank_to_uniform, signed_power, with_inverse_normal_cdf
 from erawise.operators.ranks import RANK_BUCKETS, approximate_uniform, tied_ranks, value_ranks
-from erawise.functions.normal import inverse_normal_cdf
 
 CORR_POWER = 1.5
 MMC_TARGET_SCALE = 4.0
@@ -52,9 +51,10 @@ def era_correlation(rows: DataFrame, group_cols: Sequence[str], value_col: str,
                     F.sum(F.col("_st") * F.col("_st")).alias("_sum_st2"),
                     F.min(target_col).alias("_tmin"), F.max(target_col).alias("_tmax")],
         buckets=buckets)
-    sg = signed_power(gaussianize(F.col("avg_rank"), F.col("n")), power)
+    ranked = with_inverse_normal_cdf(
+        ranked.withColumn("_u", rank_to_uniform(F.col("avg_rank"), F.col("n"))), "_u", "_g")
     ties = F.col("ties")
-    sums = (ranked.withColumn("_sg", sg)
+    sums = (ranked.withColumn("_sg", signed_power(F.col("_g"), power))
             .groupBy(*group)
             .agg(F.sum(ties).alias("n_rows"),
                  F.count(F.lit(1)).alias("_distinct"),
@@ -89,9 +89,9 @@ def approximate_era_correlation(rows: DataFrame, group_cols: Sequence[str], valu
     kept = (rows.where(value.isNotNull() & target.isNotNull())
             .join(groups, group)
             .withColumn("_st", signed_power(target - F.col("_target_mean"), power)))
-    placed = approximate_uniform(kept, group, value_col, cuts=cuts)
-    sg = signed_power(inverse_normal_cdf(F.col("u")), power)
-    sums = (placed.withColumn("_sg", sg)
+    placed = with_inverse_normal_cdf(approximate_uniform(kept, group, value_col, cuts=cuts),
+                                     "u", "_g")
+    sums = (placed.withColumn("_sg", signed_power(F.col("_g"), power))
             .groupBy(*group)
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.min(value).alias("_vmin"), F.max(value).alias("_vmax"),
@@ -127,10 +127,11 @@ def era_contribution(rows: DataFrame, group_cols: Sequence[str], prediction_col:
                       & F.col(target_col).isNotNull())
     kept = tied_ranks(kept, group, prediction_col, "_p_rank", "_n", buckets=buckets)
     kept = tied_ranks(kept, group, meta_col, "_m_rank", "_n_m", buckets=buckets)
-    p = gaussianize(F.col("_p_rank"), F.col("_n"))
-    m = gaussianize(F.col("_m_rank"), F.col("_n_m"))
-    y = F.col(target_col)
-    sums = (kept.select(*group, p.alias("_p"), m.alias("_m"), y.alias("_y"))
+    kept = kept.select(*group, F.col(target_col).alias("_y"),
+                       rank_to_uniform(F.col("_p_rank"), F.col("_n")).alias("_pu"),
+                       rank_to_uniform(F.col("_m_rank"), F.col("_n_m")).alias("_mu"))
+    kept = with_inverse_normal_cdf(with_inverse_normal_cdf(kept, "_pu", "_p"), "_mu", "_m")
+    sums = (kept
             .groupBy(*group)
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.sum("_y").alias("_sy"),

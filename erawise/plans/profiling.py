@@ -24,7 +24,7 @@ def feature_correlation_matrix(spark: SparkSession, root: str, stride: int = 4)
     rows = scan_panel(spark, root, columns=["id", "era", "target", *features],
                       splits=["validation"], distinct=False)
     kept = era_positions(rows).where(stride_mask(F.col("era_position"), stride))
-    strided = keep_eras(rows, kept).dropDuplicates(["id"])
+    strided = keep_eras(rows, kept).distinct()
     return correlation_matrix(strided, ["target", *features])
 
 

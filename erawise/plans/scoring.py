@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from erawise.functions.normal import gaussianize
+from erawise.functions.normal import rank_to_uniform, with_inverse_normal_cdf
 from erawise.operators.predictions import align_scores, latest_predictions
 from erawise.operators.profile import correlation_matrix
 from erawise.operators.ranks import tied_ranks
 from erawise.operators.scoring import (
     approximate_era_correlation, degradation_check, drawdown_series, era_contribution,
     era_correlation, metric_scores, score_summary)
+from erawise.session import materialize
 from erawise.sources.tables import (
     PREDICTIONS, read_feature_set, read_meta_model, read_table, scan_panel)
 
@@ -63,7 +64,7 @@ def _small_features(spark: SparkSession, root: str) -> list[str]:
 
 def _era_scores(spark: SparkSession, root: str, ids: DataFrame | None = None) -> DataFrame:
     features = _small_features(spark, root)
-    frame = scoring_frame(spark, root, features, ids=ids)
+    frame = materialize(scoring_frame(spark, root, features, ids=ids))
     return metric_scores(_corr_scores(frame), _mmc_scores(frame, features))
 
 
@@ -81,14 +82,14 @@ def validation_with_meta_model(spark: SparkSession, root: str) -> DataFrame:
 
 def per_era_corr_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per model and validation era: the rank-based, tail-weighted correlation with the target."""
-    return _corr_scores(scoring_frame(spark, root)).select(
+    return _corr_scores(materialize(scoring_frame(spark, root))).select(
         "model_name", "era", "score", "n_rows")
 
 
 def per_era_mmc_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per model and validation era: the contribution beyond the meta model."""
     features = _small_features(spark, root)
-    return _mmc_scores(scoring_frame(spark, root, features), features).select(
+    return _mmc_scores(materialize(scoring_frame(spark, root, features)), features).select(
         "model_name", "era", "score", "n_rows")
 
 
@@ -106,10 +107,11 @@ def score_drawdown_series(spark: SparkSession, root: str) -> DataFrame:
 
 def gaussianized_era_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Tie-averaged rank, uniform position and normal score of every current prediction."""
-    ranked = tied_ranks(scoring_frame(spark, root), ["model_name", "era"], "prediction")
-    u = (F.col("avg_rank") - 0.5) / F.col("n")
-    return ranked.select("model_name", "id", "era", "avg_rank", u.alias("u"),
-                         gaussianize(F.col("avg_rank"), F.col("n")).alias("gauss"))
+    ranked = tied_ranks(materialize(scoring_frame(spark, root)), ["model_name", "era"],
+                        "prediction")
+    ranked = ranked.withColumn("u", rank_to_uniform(F.col("avg_rank"), F.col("n")))
+    return with_inverse_normal_cdf(ranked, "u", "gauss").select(
+        "model_name", "id", "era", "avg_rank", "u", "gauss")
 
 
 def prediction_rmse(spark: SparkSession, root: str) -> DataFrame:
@@ -190,15 +192,15 @@ def embargoed_validation_report(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_per_era_corr(spark: SparkSession, root: str) -> DataFrame:
     """Per-era correlation with sketch-based ranks: no row-level shuffle, small bounded error."""
-    return approximate_era_correlation(scoring_frame(spark, root), ["model_name", "era"],
-                                       "prediction").select("model_name", "era", "score",
-                                                            "n_rows")
+    return approximate_era_correlation(materialize(scoring_frame(spark, root)),
+                                       ["model_name", "era"], "prediction").select(
+        "model_name", "era", "score", "n_rows")
 
 
 def approx_metrics_report(spark: SparkSession, root: str) -> DataFrame:
     """The statistics report built from approximate per-era correlations and exact contributions."""
     features = _small_features(spark, root)
-    frame = scoring_frame(spark, root, features)
+    frame = materialize(scoring_frame(spark, root, features))
     corr = approximate_era_correlation(frame, ["model_name", "era"], "prediction")
     scores = metric_scores(corr, _mmc_scores(frame, features))
     return score_summary(scores, ["model_name", "metric"])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from measured sizes
 # (broadcasting only what is proven small at runtime) and splits skewed partitions.
@@ -53,3 +53,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder, unique to this call."""
     return f"{checkpoint_root(spark)}/erawise-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from the stored copy.
+
+    Used where one intermediate feeds several branches of a plan: the branches then scan the
+    stored rows instead of each recomputing the joins behind them, and the lineage is cut, so a
+    lost executor costs a re-read rather than a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -55,8 +55,13 @@ def scan_panel(spark: SparkSession, root: str, columns: Sequence[str] | None = N
 
 
 def unique_panel_rows(df: DataFrame) -> DataFrame:
-    """One row per ``id``. Copies are identical, so which copy survives does not matter."""
-    return df.dropDuplicates(["id"])
+    """One row per ``id``.
+
+    Repeated deliveries are exact copies, so distinct rows are distinct ids. ``distinct``
+    groups on the columns themselves (a hash aggregation with map-side combining), where
+    ``dropDuplicates(["id"])`` would need a sort-based ``first()`` of every other column.
+    """
+    return df.distinct()
 
 
 def read_feature_set(spark: SparkSession, root: str, name: str) -> list[str]:
