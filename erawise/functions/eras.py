@@ -14,8 +14,9 @@ def era_number(era: Column) -> Column:
 
 
 def format_era(number: Column, width: int = ERA_WIDTH) -> Column:
-    """Zero-pad an integer era. Unlike ``lpad`` this never truncates wider numbers."""
-    return F.format_string(f"%0{width}d", number.cast("int"))
+    """Zero-pad an integer era; NULL stays NULL. Unlike ``lpad`` this never truncates."""
+    n = number.cast("int")
+    return F.when(n.isNotNull(), F.format_string(f"%0{width}d", n))
 
 
 def shift_era(era: Column, offset: int | Column, width: int = ERA_WIDTH) -> Column:
