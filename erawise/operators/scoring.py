@@ -232,3 +232,19 @@ def single_model_report(scored: DataFrame, features: Sequence[str],
     mmc = era_contribution(complete, [era_col])
     return score_summary(metric_scores(corr, mmc), ["metric"], era_col).select(
         "metric", "mean", "std", "sharpe", "max_drawdown", "n_eras")
+
+
+def max_drawdown(scores: DataFrame, group_cols: Sequence[str], era_col: str = "era",
+                 score_col: str = "score") -> DataFrame:
+    """Largest fall of the cumulative score from its running peak, per series."""
+    return (drawdown_series(scores, group_cols, era_col, score_col)
+            .groupBy(*group_cols).agg(F.max("drawdown").alias("max_drawdown")))
+
+
+def rmse(scored: DataFrame, group_cols: Sequence[str] = (), prediction_col: str = "prediction",
+         target_col: str = "target") -> DataFrame:
+    """Root mean squared error over rows with both prediction and target, per group."""
+    rows = scored.where(F.col(prediction_col).isNotNull() & F.col(target_col).isNotNull())
+    return rows.groupBy(*group_cols).agg(
+        F.sqrt(F.avg(F.pow(F.col(prediction_col) - F.col(target_col), 2))).alias("rmse"),
+        F.count(F.lit(1)).alias("n_rows"))

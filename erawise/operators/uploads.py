@@ -105,3 +105,10 @@ def latest_records(coerced: DataFrame) -> DataFrame:
     packed = F.struct("file_name", "line_no", *rest)
     return (kept.groupBy("id").agg(F.max(packed).alias("_r"))
             .select("id", *[F.col(f"_r.{c}").alias(c) for c in rest]))
+
+
+def coerce_columns(df: DataFrame, columns, keep_others: bool = True) -> DataFrame:
+    """``coerce_numeric`` applied to several text columns in one projection."""
+    wanted = set(columns)
+    return df.select(*[coerce_numeric(F.col(c)).alias(c) if c in wanted else F.col(c)
+                       for c in df.columns if keep_others or c in wanted])

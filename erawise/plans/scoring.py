@@ -18,7 +18,7 @@ from erawise.operators.profile import correlation_matrix
 from erawise.operators.ranks import tied_ranks
 from erawise.operators.scoring import (
     approximate_era_correlation, degradation_check, drawdown_series, era_contribution,
-    era_correlation, metric_scores, score_summary)
+    era_correlation, metric_scores, rmse, score_summary)
 from erawise.session import materialize
 from erawise.sources.tables import (
     PREDICTIONS, read_feature_set, read_meta_model, read_table, scan_panel)
@@ -116,11 +116,7 @@ def gaussianized_era_ranks(spark: SparkSession, root: str) -> DataFrame:
 
 def prediction_rmse(spark: SparkSession, root: str) -> DataFrame:
     """Root mean squared error of every model's current predictions on validation rows."""
-    frame = scoring_frame(spark, root).where(
-        F.col("prediction").isNotNull() & F.col("target").isNotNull())
-    return frame.groupBy("model_name").agg(
-        F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("target"), 2))).alias("rmse"),
-        F.count(F.lit(1)).alias("n_rows"))
+    return rmse(scoring_frame(spark, root), ["model_name"])
 
 
 def _two_model_scores(spark: SparkSession, root: str, old: str, new: str) -> DataFrame:
@@ -234,7 +230,7 @@ def _spearman_metric(pdf: pd.DataFrame) -> pd.DataFrame:
     kept = pdf.dropna(subset=["prediction", "target"])
     n = len(kept)
     value = None
-    if n >= 2:
+    if n >= 2 and kept["prediction"].nunique() > 1 and kept["target"].nunique() > 1:
         r = kept["prediction"].rank().corr(kept["target"].rank())
         value = None if pd.isna(r) else float(r)
     return pd.DataFrame({"model_name": [pdf["model_name"].iloc[0]], "era": [pdf["era"].iloc[0]],

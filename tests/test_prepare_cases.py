@@ -51,3 +51,21 @@ def test_shift_era_pads_and_never_truncates(spark):
     df = spark.createDataFrame([("0361",), ("9999",), ("x",)], "era string")
     got = [r.e for r in df.select(shift_era(F.col("era"), 3).alias("e")).collect()]
     assert got == ["0364", "10002", None]
+
+
+def test_scan_round_reads_newest_or_given(spark, sf001, scratch):
+    from erawise.operators.live import land_rounds, scan_round
+
+    rows = spark.read.parquet(f"{sf001}/live_rows.parquet")
+    land_rounds(spark, rows, scratch, all_rounds=True)
+    newest = rows.agg(F.max("round")).first()[0]
+    assert {r.round for r in scan_round(spark, scratch).select("round").distinct().collect()} \
+        == {newest}
+    assert scan_round(spark, scratch, 1003).select("round").distinct().first()[0] == 1003
+
+
+def test_coerce_columns(spark):
+    from erawise.operators.uploads import coerce_columns
+
+    df = spark.createDataFrame([("a", " 2 ", "x")], "id string, v string, w string")
+    assert coerce_columns(df, ["v", "w"]).first() == ("a", 2.0, None)
