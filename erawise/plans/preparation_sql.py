@@ -26,6 +26,11 @@ def embargo_ctes() -> str:
     return _embargo('AND pos % 4 = 0', 0)
 
 
+def leak_free_embargo_ctes() -> str:
+    """CTEs ending in ``p_kept``: strided eras, validation without the 4 eras after training."""
+    return _embargo('', 1)
+
+
 PREPARE_DOWNSAMPLED_SPLITS_SQL = f"""WITH {_embargo('AND pos % 4 = 0', 0)}
 SELECT DISTINCT p.data_type AS split, p.id, p.era, p.target, {SMALL}
 FROM panel_rows p JOIN p_kept k ON p.data_type = k.data_type AND p.era = k.era"""

@@ -186,6 +186,21 @@ def embargoed_validation_report(spark: SparkSession, root: str) -> DataFrame:
     return score_summary(_era_scores(spark, root, ids=ids), ["model_name", "metric"])
 
 
+def leak_free_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """The same report after the leak-free embargo: validation eras strided by position, then
+    the four eras after the last (unstrided) training era removed, so no validation target
+    overlaps the training period's four-era target horizon."""
+    from erawise.operators.prepare import era_positions, keep_eras, stride_and_embargo
+
+    panel = scan_panel(spark, root, columns=["id", "era", "data_type"],
+                       splits=["train", "validation"], distinct=False)
+    eras = stride_and_embargo(era_positions(panel, ["data_type"]), offset=1,
+                              last_from_strided=False)
+    ids = keep_eras(panel.where(F.col("data_type") == "validation"),
+                    eras.where(F.col("data_type") == "validation").select("era")).select("id")
+    return score_summary(_era_scores(spark, root, ids=ids), ["model_name", "metric"])
+
+
 def approx_per_era_corr(spark: SparkSession, root: str) -> DataFrame:
     """Per-era correlation with sketch-based ranks: no row-level shuffle, small bounded error."""
     return approximate_era_correlation(materialize(scoring_frame(spark, root)),
@@ -206,8 +221,8 @@ def feature_target_era_corr(spark: SparkSession, root: str) -> DataFrame:
     """Every feature's per-era correlation with the target on train and validation rows."""
     panel = read_table(spark, root, "panel_rows")
     features = [c for c in panel.columns if c.startswith("feature_")]
-    rows = scan_panel(spark, root, columns=["id", "era", "target", *features],
-                      splits=["train", "validation"])
+    rows = materialize(scan_panel(spark, root, columns=["id", "era", "target", *features],
+                                  splits=["train", "validation"]))
     long = rows.unpivot(["era", "target"], features, "feature", "code").select(
         "feature", "era", "target", F.col("code").cast("double").alias("code"))
     return era_correlation(long, ["feature", "era"], "code").select(

@@ -8,7 +8,7 @@ an independent formulation from the bucketed ranking of the Spark jobs.
 from __future__ import annotations
 
 from erawise.functions.normal import inverse_normal_cdf_sql
-from erawise.plans.preparation_sql import embargo_ctes
+from erawise.plans.preparation_sql import embargo_ctes, leak_free_embargo_ctes
 
 SMALL_FEATURES = ("feature_00", "feature_03", "feature_05", "feature_08", "feature_14",
                   "feature_17", "feature_22", "feature_24")
@@ -180,3 +180,8 @@ EMBARGOED_VALIDATION_REPORT_SQL = f"""WITH {embargo_ctes()},
 {_era_scores("AND era IN (SELECT era FROM p_kept WHERE data_type = 'validation')")},
 {_summary('era_scores', 'model_name, metric')}
 SELECT model_name, metric, mean, std, sharpe, max_drawdown, n_eras FROM summary"""
+
+LEAK_FREE_VALIDATION_REPORT_SQL = f"""WITH {leak_free_embargo_ctes()},
+{_era_scores("AND era IN (SELECT era FROM p_kept WHERE data_type = 'validation')")},
+{_summary('era_scores', 'model_name, metric')}
+SELECT model_name, metric, mean, std, sharpe, max_drawdown, n_eras FROM summary"""

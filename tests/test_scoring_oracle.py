@@ -19,6 +19,10 @@ CASES = [
     ("model_degradation_check", scoring_sql.MODEL_DEGRADATION_CHECK_SQL, ["metric", "stat"]),
     ("meta_model_corr_scores", scoring_sql.META_MODEL_CORR_SCORES_SQL, ["era"]),
     ("feature_target_era_corr", scoring_sql.FEATURE_TARGET_ERA_CORR_SQL, ["feature", "era"]),
+    ("embargoed_validation_report", scoring_sql.EMBARGOED_VALIDATION_REPORT_SQL,
+     ["model_name", "metric"]),
+    ("leak_free_validation_report", scoring_sql.LEAK_FREE_VALIDATION_REPORT_SQL,
+     ["model_name", "metric"]),
 ]
 
 
