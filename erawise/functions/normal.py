@@ -68,27 +68,25 @@ def with_inverse_normal_cdf(df: DataFrame, u_col: str, out_col: str) -> DataFram
 
     ``q = u - 0.5``, the central argument and the tail argument ``r`` are each computed once
     per row in their own projection (Catalyst keeps a projection whose output is referenced
-    several times), so the generated code stays small and compiles quickly.
+    several times), so the generated code stays small and compiles quickly. The polynomials
+    are passed as SQL text, which keeps plan construction to a few calls.
     """
-    u = F.col(u_col)
-    staged = df.select(
-        "*",
-        (u - F.lit(0.5)).alias("_inv_q"),
-        (F.lit(0.180625) - (u - F.lit(0.5)) * (u - F.lit(0.5))).alias("_inv_c"),
-        F.sqrt(-F.log(F.least(u, F.lit(1.0) - u))).alias("_inv_r"))
-    staged = staged.select("*", (F.col("_inv_r") - F.lit(1.6)).alias("_inv_near"),
-                           (F.col("_inv_r") - F.lit(5.0)).alias("_inv_far"))
-    q, c, r = F.col("_inv_q"), F.col("_inv_c"), F.col("_inv_r")
-    near, far = F.col("_inv_near"), F.col("_inv_far")
-    central = q * _horner(CENTRAL_NUMERATOR, c) / _horner(CENTRAL_DENOMINATOR, c)
-    tail = F.when(r <= F.lit(5.0),
-                  _horner(NEAR_TAIL_NUMERATOR, near) / _horner(NEAR_TAIL_DENOMINATOR, near)) \
-        .otherwise(_horner(FAR_TAIL_NUMERATOR, far) / _horner(FAR_TAIL_DENOMINATOR, far))
-    value = (F.when((u <= F.lit(0.0)) | (u >= F.lit(1.0)), F.lit(None).cast("double"))
-             .when(F.abs(q) <= F.lit(0.425), central)
-             .when(q < F.lit(0.0), -tail)
-             .otherwise(tail))
-    return staged.withColumn(out_col, value).drop(
+    u = f"`{u_col}`"
+    staged = df.selectExpr(
+        "*", f"{u} - 0.5D AS _inv_q", f"0.180625D - ({u} - 0.5D) * ({u} - 0.5D) AS _inv_c",
+        f"sqrt(-ln(least({u}, 1.0D - {u}))) AS _inv_r")
+    staged = staged.selectExpr("*", "_inv_r - 1.6D AS _inv_near", "_inv_r - 5.0D AS _inv_far")
+    central = (f"_inv_q * ({_horner_sql(CENTRAL_NUMERATOR, '_inv_c')})"
+               f" / ({_horner_sql(CENTRAL_DENOMINATOR, '_inv_c')})")
+    near = (f"({_horner_sql(NEAR_TAIL_NUMERATOR, '_inv_near')})"
+            f" / ({_horner_sql(NEAR_TAIL_DENOMINATOR, '_inv_near')})")
+    far = (f"({_horner_sql(FAR_TAIL_NUMERATOR, '_inv_far')})"
+           f" / ({_horner_sql(FAR_TAIL_DENOMINATOR, '_inv_far')})")
+    tail = f"(CASE WHEN _inv_r <= 5.0D THEN {near} ELSE {far} END)"
+    value = (f"CASE WHEN {u} <= 0.0D OR {u} >= 1.0D THEN CAST(NULL AS DOUBLE) "
+             f"WHEN abs(_inv_q) <= 0.425D THEN {central} "
+             f"WHEN _inv_q < 0.0D THEN -{tail} ELSE {tail} END")
+    return staged.withColumn(out_col, F.expr(value)).drop(
         "_inv_q", "_inv_c", "_inv_r", "_inv_near", "_inv_far")
 
 
@@ -108,9 +106,10 @@ def signed_power(x: Column, power: float = 1.5) -> Column:
 
 
 def _horner_sql(coefficients: Sequence[float], x: str) -> str:
-    expr = repr(float(coefficients[-1]))
+    """Horner evaluation as SQL text; literals carry an exponent so they parse as doubles."""
+    expr = f"{float(coefficients[-1]):.17e}"
     for c in reversed(coefficients[:-1]):
-        expr = f"({expr}) * ({x}) + {float(c)!r}"
+        expr = f"({expr}) * ({x}) + {float(c):.17e}"
     return expr
 
 

@@ -12,31 +12,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _pair_aggregates(a: str, b: str, tag: str) -> list[Column]:
-    both = F.col(a).isNotNull() & F.col(b).isNotNull()
-    x = F.when(both, F.col(a).cast("double"))
-    y = F.when(both, F.col(b).cast("double"))
-    return [F.count(x).alias(f"{tag}_n"),
-            F.sum(x).alias(f"{tag}_sx"), F.sum(y).alias(f"{tag}_sy"),
-            F.sum(x * x).alias(f"{tag}_sxx"), F.sum(y * y).alias(f"{tag}_syy"),
-            F.sum(x * y).alias(f"{tag}_sxy"),
-            F.min(x).alias(f"{tag}_xmin"), F.max(x).alias(f"{tag}_xmax"),
-            F.min(y).alias(f"{tag}_ymin"), F.max(y).alias(f"{tag}_ymax")]
-
-
-def _pair_corr(tag: str, diagonal: bool) -> tuple[Column, Column]:
-    n = F.col(f"{tag}_n").cast("double")
-    cov = F.col(f"{tag}_sxy") - F.col(f"{tag}_sx") * F.col(f"{tag}_sy") / n
-    vx = F.col(f"{tag}_sxx") - F.col(f"{tag}_sx") * F.col(f"{tag}_sx") / n
-    vy = F.col(f"{tag}_syy") - F.col(f"{tag}_sy") * F.col(f"{tag}_sy") / n
-    defined = ((F.col(f"{tag}_n") >= 2) & (F.col(f"{tag}_xmin") < F.col(f"{tag}_xmax"))
-               & (F.col(f"{tag}_ymin") < F.col(f"{tag}_ymax")))
+    both = f"({_q(a)} IS NOT NULL AND {_q(b)} IS NOT NULL)"
+    x = f"(CASE WHEN {both} THEN CAST({_q(a)} AS DOUBLE) END)"
+    y = f"(CASE WHEN {both} THEN CAST({_q(b)} AS DOUBLE) END)"
+    parts = {"n": f"count({x})", "sx": f"sum({x})", "sy": f"sum({y})",
+             "sxx": f"sum({x} * {x})", "syy": f"sum({y} * {y})", "sxy": f"sum({x} * {y})",
+             "xmin": f"min({x})", "xmax": f"max({x})", "ymin": f"min({y})", "ymax": f"max({y})"}
+    return [F.expr(f"{sql} AS {tag}_{key}") for key, sql in parts.items()]
+
+
+def _pair_corr_sql(tag: str, diagonal: bool) -> str:
+    n = f"CAST({tag}_n AS DOUBLE)"
+    defined = (f"({tag}_n >= 2 AND {tag}_xmin < {tag}_xmax AND {tag}_ymin < {tag}_ymax)")
     if diagonal:
-        corr = F.when(defined, F.lit(1.0))
-    else:
-        corr = F.when(defined, F.least(F.lit(1.0), F.greatest(
-            F.lit(-1.0), F.try_divide(cov, F.sqrt(vx * vy)))))
-    return corr, F.col(f"{tag}_n").cast("long")
+        return f"CASE WHEN {defined} THEN 1.0D END"
+    cov = f"({tag}_sxy - {tag}_sx * {tag}_sy / {n})"
+    vx = f"({tag}_sxx - {tag}_sx * {tag}_sx / {n})"
+    vy = f"({tag}_syy - {tag}_sy * {tag}_sy / {n})"
+    return (f"CASE WHEN {defined} THEN "
+            f"least(1.0D, greatest(-1.0D, try_divide({cov}, sqrt({vx} * {vy})))) END")
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str],
@@ -46,23 +45,23 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str],
     One aggregation pass computes co-moments for each unordered pair; the result is mirrored to
     both orders. ``corr`` is NULL when fewer than two rows are complete or a side is constant
     on them, and exactly 1 on the diagonal where defined. Output: ``name_a, name_b, corr, n_rows``.
+    The expressions are written as SQL text so that building the plan costs a handful of calls
+    whatever the number of pairs.
     """
     cols = list(columns)
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    tags = {p: f"p{p[0]}_{p[1]}" for p in pairs}
-    aggs = [agg for (i, j) in pairs for agg in _pair_aggregates(cols[i], cols[j], tags[(i, j)])]
+    aggs = [agg for (i, j) in pairs for agg in _pair_aggregates(cols[i], cols[j], f"p{i}_{j}")]
     moments = df.agg(*aggs)
     entries = []
     for (i, j) in pairs:
-        corr, n = _pair_corr(tags[(i, j)], diagonal=i == j)
-        entries.append(F.struct(F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"),
-                                corr.alias("corr"), n.alias("n_rows")))
+        corr = _pair_corr_sql(f"p{i}_{j}", diagonal=i == j)
+        n = f"CAST(p{i}_{j}_n AS BIGINT)"
+        a, b = cols[i].replace("'", "\\'"), cols[j].replace("'", "\\'")
+        entries.append(f"'{a}', '{b}', {corr}, {n}")
         if i != j:
-            entries.append(F.struct(F.lit(cols[j]).alias("a"), F.lit(cols[i]).alias("b"),
-                                    corr.alias("corr"), n.alias("n_rows")))
-    return (moments.select(F.explode(F.array(*entries)).alias("e"))
-            .select(F.col("e.a").alias(name_a), F.col("e.b").alias(name_b),
-                    "e.corr", "e.n_rows"))
+            entries.append(f"'{b}', '{a}', {corr}, {n}")
+    stacked = f"stack({len(entries)}, {', '.join(entries)}) AS ({name_a}, {name_b}, corr, n_rows)"
+    return moments.selectExpr(stacked)
 
 
 def is_missing(df: DataFrame, column: str) -> Column:
