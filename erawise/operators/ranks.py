@@ -98,7 +98,8 @@ def approximate_uniform(df: DataFrame, group_cols: Sequence[str], value_col: str
     For a value v the exact quantity is the midpoint of F(v-) and F(v), the group's empirical
     distribution just below and at v. Both are read off ``cuts - 1`` quantile cut points of a
     mergeable sketch, so the error is at most about ``1 / (2 * cuts)`` plus the sketch's own
-    relative error. Equal values get equal results, and the order of values is kept.
+    relative error; groups of at most ``cuts`` rows come out exact. Equal values get equal
+    results, and the order of values is kept.
     """
     group = list(group_cols)
     rows = df.where(F.col(value_col).isNotNull())
@@ -109,6 +110,15 @@ def approximate_uniform(df: DataFrame, group_cols: Sequence[str], value_col: str
     v = F.col(value_col)
     lower = F.size(F.filter("_cuts", lambda c: c < v))
     upper = F.size(F.filter("_cuts", lambda c: c <= v))
+    n = F.col(count_col).cast("double")
+    # A group with no more rows than cut points is held exactly by the sketch; its counts below
+    # and at v are then whole numbers recovered from the cut positions.
+    below = F.ceil(F.col("_lo") * n / F.lit(float(cuts)) - F.lit(1e-9))
+    at_or_below = F.ceil(F.col("_hi") * n / F.lit(float(cuts)) - F.lit(1e-9))
+    exact_small = (below + at_or_below) / (F.lit(2.0) * n)
+    coarse = (F.col("_lo") + F.col("_hi") + 1) / F.lit(2.0 * cuts)
     return (rows.join(sketch, group)
-            .withColumn(u_col, ((lower + upper + 1) / F.lit(2.0 * cuts)).cast("double"))
-            .drop("_cuts"))
+            .withColumn("_lo", lower).withColumn("_hi", upper)
+            .withColumn(u_col, F.when(n <= F.lit(float(cuts)), exact_small)
+                        .otherwise(coarse).cast("double"))
+            .drop("_cuts", "_lo", "_hi"))
