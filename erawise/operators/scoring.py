@@ -26,25 +26,31 @@ def _pearson_from_sums(n: Column, sx: Column, sy: Column, sxx: Column, syy: Colu
     return F.try_divide(cov, F.sqrt(var_x * var_y))
 
 
-def era_correlation(rows: DataFrame, group_cols: Sequence[str], value_col: str,
-                    target_col: str = "target", power: float = CORR_POWER,
-                    buckets: int = RANK_BUCKETS) -> DataFrame:
-    """The contest correlation of ``value_col`` with the target within each group.
-
-    Per group: ``t`` is the target minus the mean of all the group's non-NULL targets; the
-    ``n`` rows with both value and target are kept; the value's tie-averaged rank gives
-    ``g = inverse_normal_cdf((rank - 0.5) / n)``; the score is Pearson's correlation of
-    ``signed_power(g)`` and ``signed_power(t)``. It is NULL when n < 2 or a side is constant.
+def centered_target_rows(rows: DataFrame, group_cols: Sequence[str], target_col: str = "target",
+                         power: float = CORR_POWER) -> tuple[DataFrame, DataFrame]:
+    """Per-group target means and the rows with ``_st = signed_power(target - mean)``.
 
-    Output: the group columns, ``score`` and ``n_rows`` (= n), one row per group of ``rows``.
-    The work is done on distinct values per group, so heavily tied values cost little.
+    Returns ``(groups, rows)``: one row per group of ``rows`` (every group, also those
+    without a complete row), and the input rows with the tail-weighted centred target.
     """
     group = list(group_cols)
-    value, target = F.col(value_col), F.col(target_col)
+    target = F.col(target_col)
     groups = rows.groupBy(*group).agg(F.avg(target).alias("_target_mean"))
-    kept = (rows.where(value.isNotNull() & target.isNotNull())
-            .join(groups, group)
-            .withColumn("_st", signed_power(target - F.col("_target_mean"), power)))
+    centred = (rows.join(groups, group)
+               .withColumn("_st", signed_power(target - F.col("_target_mean"), power))
+               .drop("_target_mean"))
+    return groups.select(*group), centred
+
+
+def correlation_from_centered(centred: DataFrame, groups: DataFrame, group_cols: Sequence[str],
+                              value_col: str, target_col: str = "target",
+                              power: float = CORR_POWER,
+                              buckets: int = RANK_BUCKETS) -> DataFrame:
+    """The contest correlation from rows that already carry ``_st`` (see
+    ``centered_target_rows``); ``groups`` lists every group to report."""
+    group = list(group_cols)
+    value, target = F.col(value_col), F.col(target_col)
+    kept = centred.where(value.isNotNull() & target.isNotNull())
     ranked = value_ranks(
         kept, group, value_col,
         extra_aggs=[F.sum("_st").alias("_sum_st"),
@@ -68,12 +74,29 @@ def era_correlation(rows: DataFrame, group_cols: Sequence[str], value_col: str,
     defined = (F.col("n_rows") >= 2) & (F.col("_distinct") > 1) & (F.col("_tmin") < F.col("_tmax"))
     score = F.when(defined, _pearson_from_sums(n, F.col("_sx"), F.col("_sy"), F.col("_sxx"),
                                                F.col("_syy"), F.col("_sxy")))
-    return (groups.select(*group)
-            .join(sums, group, "left")
+    return (groups.join(sums, group, "left")
             .select(*group, score.alias("score"),
                     F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows")))
 
 
+def era_correlation(rows: DataFrame, group_cols: Sequence[str], value_col: str,
+                    target_col: str = "target", power: float = CORR_POWER,
+                    buckets: int = RANK_BUCKETS) -> DataFrame:
+    """The contest correlation of ``value_col`` with the target within each group.
+
+    Per group: ``t`` is the target minus the mean of all the group's non-NULL targets; the
+    ``n`` rows with both value and target are kept; the value's tie-averaged rank gives
+    ``g = inverse_normal_cdf((rank - 0.5) / n)``; the score is Pearson's correlation of
+    ``signed_power(g)`` and ``signed_power(t)``. It is NULL when n < 2 or a side is constant.
+
+    Output: the group columns, ``score`` and ``n_rows`` (= n), one row per group of ``rows``.
+    The work is done on distinct values per group, so heavily tied values cost little.
+    """
+    groups, centred = centered_target_rows(rows, group_cols, target_col, power)
+    return correlation_from_centered(centred, groups, group_cols, value_col, target_col, power,
+                                     buckets)
+
+
 def approximate_era_correlation(rows: DataFrame, group_cols: Sequence[str], value_col: str,
                                 target_col: str = "target", power: float = CORR_POWER,
                                 cuts: int = 200) -> DataFrame:

@@ -218,14 +218,24 @@ def approx_metrics_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_target_era_corr(spark: SparkSession, root: str) -> DataFrame:
-    """Every feature's per-era correlation with the target on train and validation rows."""
+    """Every feature's per-era correlation with the target on train and validation rows.
+
+    The target is centred per era on the wide rows, before the 32 features are unpivoted, so
+    the per-era join touches one row per panel row rather than one per feature value.
+    """
+    from erawise.operators.scoring import centered_target_rows, correlation_from_centered
+
     panel = read_table(spark, root, "panel_rows")
     features = [c for c in panel.columns if c.startswith("feature_")]
-    rows = materialize(scan_panel(spark, root, columns=["id", "era", "target", *features],
-                                  splits=["train", "validation"]))
-    long = rows.unpivot(["era", "target"], features, "feature", "code").select(
-        "feature", "era", "target", F.col("code").cast("double").alias("code"))
-    return era_correlation(long, ["feature", "era"], "code").select(
+    rows = scan_panel(spark, root, columns=["id", "era", "target", *features],
+                      splits=["train", "validation"])
+    eras, centred = centered_target_rows(rows, ["era"])
+    centred = materialize(centred)
+    long = centred.unpivot(["era", "target", "_st"], features, "feature", "code").select(
+        "feature", "era", "target", "_st", F.col("code").cast("double").alias("code"))
+    groups = eras.select("era", F.explode(F.array(*[F.lit(f) for f in features]))
+                         .alias("feature"))
+    return correlation_from_centered(long, groups, ["feature", "era"], "code").select(
         "feature", "era", "score", "n_rows")
 
 
