@@ -75,7 +75,7 @@ def upsert_predictions(spark, rows: DataFrame, out: str) -> DataFrame:
                 .withColumn("bucket", _bucket()))
     exists = path_exists(spark, log_path)
     if exists:
-        touched = incoming.select("bucket").distinct()
+        touched = incoming.select("bucket").distinct()  # at most UPSERT_BUCKETS rows
         stored = (spark.read.parquet(log_path)
                   .join(F.broadcast(touched), "bucket", "left_semi")
                   .select(*incoming.columns))

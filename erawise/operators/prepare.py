@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erawise.functions.eras import era_number, format_era
+from erawise.operators.keys import join_keys
 
 DEFAULT_STRIDE = 4
 EMBARGO_PERIODS = 4
@@ -71,13 +72,13 @@ def stride_mask(position: Column, stride: int = DEFAULT_STRIDE) -> Column:
 
 
 def keep_eras(df: DataFrame, eras: DataFrame, on: Sequence[str] = ("era",)) -> DataFrame:
-    """Semi join on era membership against a small era table (broadcast)."""
-    return df.join(F.broadcast(eras.select(*on).distinct()), list(on), "left_semi")
+    """Semi join on era membership against an era table (broadcast when its size allows)."""
+    return join_keys(df, eras, on, "left_semi")
 
 
 def exclude_eras(df: DataFrame, eras: DataFrame, on: Sequence[str] = ("era",)) -> DataFrame:
     """Anti join on era membership; rows with a NULL era are kept (unlike ``~isin``)."""
-    return df.join(F.broadcast(eras.select(*on).distinct()), list(on), "left_anti")
+    return join_keys(df, eras, on, "left_anti")
 
 
 def downsample_eras(df: DataFrame, stride: int = DEFAULT_STRIDE, by: Sequence[str] = ()) -> DataFrame:
