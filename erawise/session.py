@@ -55,12 +55,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/erawise-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and continue from the stored copy.
 
-    Used where one intermediate feeds several branches of a plan: the branches then scan the
-    stored rows instead of each recomputing the joins behind them, and the lineage is cut, so a
-    lost executor costs a re-read rather than a recomputation.
+    Used where one intermediate feeds several branches of a plan: the branches then scan only
+    the columns they need instead of recomputing the joins behind them, and the lineage is cut,
+    so a lost executor costs a re-read rather than a recomputation. The Parquet folder belongs
+    to this session, which removes it when it ends.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
