@@ -9,13 +9,14 @@ values is then fitted by dual coordinate descent.
 from __future__ import annotations
 
 import re
-from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from erawise.llm.labelled import held_out, labelled_sample
 from erawise.llm.texts import map_texts
+from erawise.session import materialize
 
 # Documents that the model is fitted on, at most.
 FIT_DOCUMENTS = 12_000
@@ -42,42 +43,48 @@ def shape_ngrams(text: bytes, shapes: dict) -> set[bytes]:
             *map(b" ".join, set(zip(row, row[1:], row[2:])))}
 
 
-def fit(rows: list[tuple[list[bytes], int]], cost: float = 1.0, epochs: int = 12) -> dict:
-    """Weights by n-gram, the constant under ``None``; ``rows`` pairs n-grams with labels 0 or 1.
+def count_ratios(sample: DataFrame) -> dict[bytes, float]:
+    """The log-count ratio of every n-gram in at least ``MIN_DOCUMENTS`` rows of ``text, label``."""
+    def grams(texts):
+        shapes = _Shapes()
+        return [[list(shape_ngrams(t, shapes)) for t in texts]]
+
+    held = map_texts(sample, grams, "grams array<binary>", keep=["label"])
+    counts = (held.select("label", F.explode("grams").alias("gram")).groupBy("gram")
+              .agg(F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("bad"))
+              .where(F.col("good") + F.col("bad") >= MIN_DOCUMENTS).orderBy("gram").collect())
+    good, bad = (np.array([r[k] for r in counts], float) + 1 for k in ("good", "bad"))
+    ratios = np.log(good / good.sum()) - np.log(bad / bad.sum())
+    return {bytes(r.gram): float(x) for r, x in zip(counts, ratios)}
+
+
+def fit(columns: list[np.ndarray], labels: list[int], ratio: np.ndarray, cost: float = 1.0,
+        epochs: int = 12) -> tuple[np.ndarray, float]:
+    """Weights and constant from the n-gram numbers of each text, by dual coordinate descent.
 
     With labels of one class only, every text gets that class; without any, every score is 0.5.
     """
-    seen = Counter(label for _, label in rows)
-    if len(seen) < 2:
-        return {None: 0.0 if not seen else 4.0 if 1 in seen else -4.0}
-    frequent = Counter(g for grams, _ in rows for g in grams)
-    index = {g: i for i, g in enumerate(sorted(g for g, n in frequent.items() if n >= MIN_DOCUMENTS))}
-    columns = [np.array([index[g] for g in grams if g in index], np.int64) for grams, _ in rows]
-    counts = np.ones((2, len(index)))
-    for columns_of_row, (_, label) in zip(columns, rows):
-        counts[label, columns_of_row] += 1
-    shares = counts / counts.sum(axis=1, keepdims=True)
-    ratio = np.log(shares[1] / shares[0])
+    weights, constant = np.zeros(len(ratio)), 0.0
+    if len(set(labels)) < 2:
+        return weights, 2.0 * (2 * labels[0] - 1) if labels else 0.0
     values = [ratio[c] / max(1.0, np.linalg.norm(ratio[c])) for c in columns]
-    signs = np.array([2.0 * label - 1 for _, label in rows])
-    alpha, weights, constant = np.zeros(len(rows)), np.zeros(len(index)), 0.0
-    order = np.random.default_rng(0)
+    alpha, order = np.zeros(len(labels)), np.random.default_rng(0)
     for _ in range(epochs):
-        for i in order.permutation(len(rows)):
-            c, x, y = columns[i], values[i], signs[i]
+        for i in order.permutation(len(labels)):
+            c, x, y = columns[i], values[i], 2 * labels[i] - 1
             gradient = y * (weights[c] @ x + constant) - 1
             step = np.clip(alpha[i] - gradient / (x @ x + 1), 0, cost) - alpha[i]
             alpha[i] += step
             weights[c] += step * y * x
             constant += step * y
-    return {None: constant, **{g: (weights[i], ratio[i]) for g, i in index.items()}}
+    return weights, float(constant)
 
 
-def margin(grams: set[bytes], model: dict) -> float:
+def margin(grams: set[bytes], model: dict[bytes, tuple[float, float]], constant: float) -> float:
     """The signed distance of a text from the boundary; positive means good."""
     pairs = [model[g] for g in grams if g in model]
     total, norm = sum(w * r for w, r in pairs), sum(r * r for _, r in pairs) ** 0.5
-    return model[None] + total / max(1.0, norm)
+    return constant + total / max(1.0, norm)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, modulus: int = 3, fold: int = 1,
@@ -89,17 +96,21 @@ def score_quality(docs: DataFrame, labels: DataFrame, modulus: int = 3, fold: in
     empty texts have no n-grams and get the score of the model's constant; without labels every
     score is 0.5. Repeated rows are scored alike, once each.
     """
-    def grams(texts):
+    sample = materialize(labelled_sample(docs, labels, "quality", modulus, fold, fit_documents), "sample")
+    ratios = count_ratios(sample)
+    index = {gram: i for i, gram in enumerate(ratios)}
+
+    def numbers(texts):
         shapes = _Shapes()
-        return [[list(shape_ngrams(t, shapes)) for t in texts]]
+        return [[[index[g] for g in shape_ngrams(t, shapes) if g in index] for t in texts]]
 
-    sample = labelled_sample(docs, labels, "quality", modulus, fold, fit_documents)
-    rows = map_texts(sample, grams, "grams array<binary>", keep=["label"]).collect()
-    model = fit([([bytes(g) for g in r.grams], r.label) for r in rows])
+    rows = map_texts(sample, numbers, "grams array<int>", keep=["label"]).toPandas()
+    weights, constant = fit(list(rows.grams), [*map(int, rows.label)], np.array([*ratios.values()]))
+    model = {g: (float(weights[i]), ratios[g]) for g, i in index.items()}
 
     def score(texts):
         shapes = _Shapes()
-        margins = np.array([margin(shape_ngrams(t, shapes), model) for t in texts])
+        margins = np.array([margin(shape_ngrams(t, shapes), model, constant) for t in texts], float)
         scores = 1 / (1 + np.exp(-2 * margins))
         return [scores, (scores >= 0.5).astype(np.int32)]
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from erawise.llm.labelled import held_out, labelled_sample
 from erawise.llm.texts import map_texts
+from erawise.session import materialize
 
 # Documents that the model is fitted on, at most.
 FIT_DOCUMENTS = 8_000
@@ -32,6 +33,8 @@ IDENTITY_TERMS = (
     ("black", "white", "asian", "latino"), ("gay", "lesbian", "straight", "bisexual"),
     ("immigrants", "refugees", "citizens"), ("young", "old"), ("deaf", "blind", "disabled"),
 )
+# A-Z lower-cased; ASCII characters that are no letters stand between words.
+_LETTERS = bytes(b if b >= 128 or chr(b).islower() else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 _SENTENCE = re.compile(rb"[^.!?\n]+")
 
 
@@ -41,8 +44,12 @@ def features(word: bytes) -> list[int]:
     return [zlib.crc32(p) % FEATURES for p in parts]
 
 
+def distinct_words(text: bytes) -> set[bytes]:
+    return set(text.translate(_LETTERS).split())
+
+
 def text_features(text: bytes) -> list[int]:
-    return [f for w in set(text.lower().split()) for f in features(w)]
+    return [f for word in distinct_words(text) for f in features(word)]
 
 
 def swapped_features(text: bytes, terms=IDENTITY_TERMS) -> list[list[int]]:
@@ -67,13 +74,6 @@ def _rows(lists: list) -> tuple[np.ndarray, np.ndarray]:
     return flat, np.repeat(np.arange(len(lists), dtype=np.int32), lengths)
 
 
-def _telling(flat: np.ndarray, row: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Which features depend on the label, by their chi-square among the texts that have them."""
-    texts, toxic = np.bincount(flat, minlength=FEATURES), np.bincount(flat, y[row], FEATURES)
-    spread = np.maximum(texts * y.mean() * (1 - y.mean()), 1e-9)
-    return (texts >= LEAST_TEXTS) & ((toxic - texts * y.mean()) ** 2 / spread > LEAST_CHI_SQUARE)
-
-
 def fit(texts: list, labels: list[int], pairs: list, swap_penalty: float = 1.0,
         decay: float = 1e-2, steps: int = 80, rate: float = 0.3) -> np.ndarray:
     """Weights of the hashed features, the constant last, by adaptive gradient descent.
@@ -86,10 +86,7 @@ def fit(texts: list, labels: list[int], pairs: list, swap_penalty: float = 1.0,
         return weights
     y = np.array(labels, float)
     flat, row = _rows(texts)
-    kept = _telling(flat, row, y)
-    flat, row = flat[kept[flat]], row[kept[flat]]
     swapped, of = _rows(pairs)
-    swapped, of = swapped[kept[swapped]], of[kept[swapped]]
     sign = np.where(of % 2, -1.0, 1.0)
     squares = np.full(FEATURES + 1, 1e-8)
     weights[-1] = np.log(y.mean() / (1 - y.mean()))
@@ -106,14 +103,32 @@ def fit(texts: list, labels: list[int], pairs: list, swap_penalty: float = 1.0,
     return weights
 
 
+def telling_features(sample: DataFrame) -> set[int]:
+    """Features of ``text`` that depend on ``label``, by their chi-square among the texts that have them."""
+    rows, share = sample.agg(F.count("*"), F.avg("label")).first()
+    if not rows or share in (0, 1):
+        return set()
+    held = map_texts(sample, lambda texts: [[sorted(set(text_features(t))) for t in texts]],
+                     "features array<int>", keep=["label"])
+    counts = held.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count("*").alias("texts"), F.sum("label").alias("toxic"))
+    gap, spread = F.col("toxic") - F.col("texts") * share, F.col("texts") * share * (1 - share)
+    telling = counts.where((F.col("texts") >= LEAST_TEXTS) & (gap * gap / spread > LEAST_CHI_SQUARE))
+    return {r.feature for r in telling.select("feature").collect()}
+
+
 def train(docs: DataFrame, labels: DataFrame, modulus: int = 5, fold: int = 0,
           fit_documents: int = FIT_DOCUMENTS, terms=IDENTITY_TERMS) -> np.ndarray:
     """Weights fitted on at most ``fit_documents`` labelled rows outside the held-out fold."""
-    sample = labelled_sample(docs, labels, "toxic", modulus, fold, fit_documents)
-    rows = map_texts(
-        sample, lambda texts: [[text_features(t) for t in texts],
-                               [swapped_features(t, terms) for t in texts]],
-        "features array<int>, swapped array<array<int>>", keep=["label"]).toPandas()
+    sample = materialize(labelled_sample(docs, labels, "toxic", modulus, fold, fit_documents), "sample")
+    telling = telling_features(sample)
+
+    def compute(texts):
+        kept = lambda found: [f for f in found if f in telling]
+        return [[kept(text_features(t)) for t in texts],
+                [[*map(kept, swapped_features(t, terms))] for t in texts]]
+
+    rows = map_texts(sample, compute, "features array<int>, swapped array<array<int>>", keep=["label"]).toPandas()
     return fit(list(rows.features), list(rows.label), [x for r in rows.swapped for x in r])
 
 
@@ -126,7 +141,7 @@ def _scores(texts: list[bytes], weights: dict[int, float], constant: float) -> n
             return worth
 
     worth = Worth()
-    margins = constant + np.array([sum(map(worth.__getitem__, set(t.lower().split()))) for t in texts], float)
+    margins = constant + np.array([sum(map(worth.__getitem__, distinct_words(t))) for t in texts], float)
     return 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
 
 
