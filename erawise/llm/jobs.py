@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from erawise.llm import (
-    decontamination, mixing, quality_classifier, quality_rules, secret_scan, simhash, toxicity,
-    url_filter)
+    decontamination, language_model, mixing, passages, quality_classifier, quality_rules, secret_scan,
+    simhash, toxicity, url_filter)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -43,6 +43,16 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, root, "documents"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of at least 50 words that documents share with earlier ones."""
+    return passages.repeated_passages(table(spark, root, "documents"))
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is under the recurrent language model and under word counts."""
+    return language_model.score_documents(table(spark, root, "documents"))
+
+
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page may be used, by address rules and aliases."""
     return url_filter.judge_pages(table(spark, root, "pages"))

@@ -18,7 +18,7 @@ from erawise.session import materialize
 
 GAP = r"[\x20\x09-\x0D]+"
 # Documents of a source that are put in order by one task, about.
-QUEUE_DOCUMENTS = 50_000
+QUEUE_DOCUMENTS = 2_000
 # Words that leave a queue at once; a longer document leaves in several packets.
 PACKET = 64
 # Ranges of virtual time that are summed before the one with the end of the budget is ordered.
