@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from erawise.session import materialize
 
 
-def _attach(edges: DataFrame) -> DataFrame:
-    """One star step: each node's neighbours above it, and the node, point at its least neighbour."""
+def _lift(edges: DataFrame) -> DataFrame:
+    """Every neighbour above a node points at the least node that the node knows, itself included."""
     both = edges.union(edges.select("dst", "src")).toDF("node", "other")
     least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
-    moved = (both.join(least, "node").where(F.col("other") > F.col("node"))
-             .select(F.col("other").alias("src"), F.col("least").alias("dst")))
-    own = least.where(F.col("least") < F.col("node")).select("node", "least")
-    return moved.union(own).where("src <> dst").distinct()
+    return both.join(least, "node").where("other > node").select(
+        F.col("other").alias("src"), F.col("least").alias("dst")).distinct()
+
+
+def _gather(edges: DataFrame) -> DataFrame:
+    """Every node and its neighbours below it point at the least of them."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    below = edges.join(least, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    return below.union(least).where("src <> dst").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,4 +39,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state[0] == 0 or state == seen:
             return edges.select(F.col("src").alias("node"), F.col("dst").alias("root")).union(
                 edges.select("dst", "dst").distinct())
-        edges, seen = materialize(_attach(edges), "edges"), state
+        edges, seen = materialize(_gather(_lift(edges)), "edges"), state
