@@ -18,9 +18,10 @@ from pyspark.sql import types as T
 REQUEST_BATCH_SIZE = 100
 _RECORD_BITS = 33
 JSON_CONTENT_TYPE = "application/json"
-# A JSON array whose elements are all JSON numbers (RFC 8259 grammar), possibly empty.
-_JSON_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
-_JSON_NUMBER_ARRAY = rf"^\s*\[\s*({_JSON_NUMBER}(\s*,\s*{_JSON_NUMBER})*)?\s*\]\s*$"
+# A JSON array, and an element that is a JSON number (RFC 8259 grammar). Elements are matched one by
+# one, since a repeated group would need stack space for each of them.
+_JSON_ARRAY = r"(?s)\A\s*\[(.*)\]\s*\z"
+_JSON_NUMBER = r"\A\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*\z"
 
 
 def csv_line(features: Sequence[str]) -> Column:
@@ -69,7 +70,10 @@ def latest_replies(replies: DataFrame) -> DataFrame:
 def accepted_reply(reply_type: Column, body: Column) -> Column:
     """JSON content type (any case, spaces ignored) and a body that is an array of numbers."""
     is_json = F.lower(F.trim(reply_type)) == JSON_CONTENT_TYPE
-    return F.coalesce(is_json & body.rlike(_JSON_NUMBER_ARRAY), F.lit(False))
+    elements = F.regexp_extract(body, _JSON_ARRAY, 1)
+    numbers = F.forall(F.split(elements, ","), lambda e: e.rlike(_JSON_NUMBER))
+    is_array = body.rlike(_JSON_ARRAY) & (elements.rlike(r"\A\s*\z") | numbers)
+    return F.coalesce(is_json & is_array, F.lit(False))
 
 
 def decoded_batches(replies: DataFrame) -> DataFrame:

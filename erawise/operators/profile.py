@@ -20,22 +20,17 @@ def _pair_aggregates(a: str, b: str, tag: str) -> list[Column]:
     both = f"({_q(a)} IS NOT NULL AND {_q(b)} IS NOT NULL)"
     x = f"(CASE WHEN {both} THEN CAST({_q(a)} AS DOUBLE) END)"
     y = f"(CASE WHEN {both} THEN CAST({_q(b)} AS DOUBLE) END)"
-    parts = {"n": f"count({x})", "sx": f"sum({x})", "sy": f"sum({y})",
-             "sxx": f"sum({x} * {x})", "syy": f"sum({y} * {y})", "sxy": f"sum({x} * {y})",
+    parts = {"n": f"count({x})", "cov": f"covar_pop({x}, {y})", "dx": f"stddev_pop({x})", "dy": f"stddev_pop({y})",
              "xmin": f"min({x})", "xmax": f"max({x})", "ymin": f"min({y})", "ymax": f"max({y})"}
     return [F.expr(f"{sql} AS {tag}_{key}") for key, sql in parts.items()]
 
 
 def _pair_corr_sql(tag: str, diagonal: bool) -> str:
-    n = f"CAST({tag}_n AS DOUBLE)"
     defined = (f"({tag}_n >= 2 AND {tag}_xmin < {tag}_xmax AND {tag}_ymin < {tag}_ymax)")
     if diagonal:
         return f"CASE WHEN {defined} THEN 1.0D END"
-    cov = f"({tag}_sxy - {tag}_sx * {tag}_sy / {n})"
-    vx = f"({tag}_sxx - {tag}_sx * {tag}_sx / {n})"
-    vy = f"({tag}_syy - {tag}_sy * {tag}_sy / {n})"
     return (f"CASE WHEN {defined} THEN "
-            f"least(1.0D, greatest(-1.0D, try_divide({cov}, sqrt({vx} * {vy})))) END")
+            f"least(1.0D, greatest(-1.0D, try_divide({tag}_cov, {tag}_dx * {tag}_dy))) END")
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str],

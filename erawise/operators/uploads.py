@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 EXPORT_FIELDS = ("id", "era", "target", "feature_00", "feature_01", "feature_02", "feature_03",
                  "feature_04", "feature_05", "feature_06", "feature_07")
 EXPORT_HEADER = ",".join(EXPORT_FIELDS)
-# A comma that is followed by an even number of double quotes lies outside any quoted field.
-_FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field behind it. Quotes are followed from the left; one that is never closed
+# holds the rest of the line.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 # ASCII decimal number: optional sign, digits with optional fraction (or a bare fraction),
 # optional exponent.
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INFINITY = r"^[+-]?(inf|infinity)$"
-_ERA_DIGITS = r"^[0-9]{1,4}$"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INFINITY = r"^[+-]?(inf|infinity)\z"
+_ERA_DIGITS = r"^[0-9]{1,4}\z"
 
 
 def clean_line(line: Column) -> Column:
@@ -29,7 +30,7 @@ def clean_line(line: Column) -> Column:
 
 def split_fields(clean: Column) -> Column:
     """Split at commas outside double quotes, keeping empty trailing fields."""
-    return F.split(clean, _FIELD_SEPARATOR, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), clean), F.lit(_FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:

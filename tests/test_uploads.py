@@ -99,3 +99,29 @@ def test_normalize_era(spark):
     rows = spark.createDataFrame([("12",), (" 0361 ",), ("12345",), ("1a",), (None,)], "v string")
     got = [r.e for r in rows.select(normalize_era(F.col("v")).alias("e")).collect()]
     assert got == ["0012", "0361", None, None, None]
+
+
+def test_unclosed_quotes_carriage_returns_and_long_replies(spark):
+    """Damaged lines and a long reply, made up for this test."""
+    from pyspark.sql import functions as F
+
+    from erawise.operators.batches import accepted_reply
+    from erawise.operators.uploads import coerce_numeric, split_fields
+
+    lines = {'id1,0001,0.5,1,"1,0': 5, 'a,"b,""c",d': 3, ",,": 3, "": 1}
+    rows = spark.createDataFrame([(k, v) for k, v in lines.items()], "line string, n int")
+    assert not rows.where(F.size(split_fields(F.col("line"))) != F.col("n")).collect()
+    values = spark.createDataFrame([("1\r\n",), ("1e2",)], "v string").select(coerce_numeric(F.col("v").substr(1, 2)))
+    assert [r[0] for r in values.collect()] == [None, None]
+    bodies = ["[" + ",".join(["1.5"] * 50_000) + "]", "[1, 2]", "[ ]", "[1,]", "[1,2", "[true]", None]
+    replies = spark.createDataFrame([(b,) for b in bodies], "body string")
+    accepted = replies.select(accepted_reply(F.lit("application/json"), F.col("body"))).collect()
+    assert [r[0] for r in accepted] == [True, True, True, False, False, False, False]
+
+
+def test_correlation_far_from_zero(spark):
+    from erawise.operators.profile import correlation_matrix
+
+    rows = [(1e6 + 0.01 * (i % 7), 1e6 + 0.01 * (i % 7) + 0.01 * (i % 3)) for i in range(210)]
+    got = {(r.col_a, r.col_b): r.corr for r in correlation_matrix(spark.createDataFrame(rows, ["x", "y"]), ["x", "y"]).collect()}
+    assert abs(got["x", "y"] - (4 / (4 + 2 / 3)) ** 0.5) < 1e-4
