@@ -67,10 +67,8 @@ def submission_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per model and live round: live ids, predicted, missing and resubmitted ids.
 
     Rounds a model skipped appear with zero predictions: the grid of models and rounds is
-    built by exploding the (small, bounded) model list onto the per-round table.
+    built by exploding the distinct model names onto the per-round table.
     """
-    from erawise.plans.scoring import model_names
-
     live = current_live_state(_live(spark, root).select("round", "id", "landed_at"))
     per_round = live.groupBy("round").agg(F.count(F.lit(1)).alias("n_live"))
     history = latest_predictions(read_table(spark, root, PREDICTIONS), with_history=True)
@@ -78,8 +76,9 @@ def submission_coverage(spark: SparkSession, root: str) -> DataFrame:
              .groupBy("model_name", "round")
              .agg(F.count("prediction").alias("n_predicted"),
                   F.count_if(F.col("n_submissions") > 1).alias("n_resubmitted")))
-    models = F.array(*[F.lit(m) for m in model_names(spark, root)])
-    grid = per_round.select("round", "n_live", F.explode(models).alias("model_name"))
+    models = read_table(spark, root, PREDICTIONS, ["model_name"]).agg(F.collect_set("model_name"))
+    grid = per_round.select("round", "n_live", models.scalar().alias("models"))
+    grid = grid.select("round", "n_live", F.explode("models").alias("model_name"))
     joined = grid.join(stats, ["model_name", "round"], "left")
     n_pred = F.coalesce(F.col("n_predicted"), F.lit(0))
     return joined.select("model_name", "round", "n_live", n_pred.alias("n_predicted"),
