@@ -24,3 +24,14 @@ def test_matches_reference_sql(spark, sf001, job, sql, keys):
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_tables(spark, odd, job, sql, keys):
     assert_same(job(spark, odd), odd, sql, keys)
+
+
+def test_coverage_of_many_models(spark, sf001, tmp_path):
+    """More than a thousand models, made up for the test, each appear in every round."""
+    rows = spark.read.parquet(f"{sf001}/live_rows.parquet")
+    rows.write.parquet(str(tmp_path / "live_rows.parquet"))
+    one = spark.read.parquet(f"{sf001}/model_predictions.parquet").limit(1).drop("model_name")
+    names = spark.range(1001).selectExpr("concat('model_', id) as model_name")
+    one.join(names, how="cross").write.parquet(str(tmp_path / "model_predictions.parquet"))
+    coverage = live.submission_coverage(spark, str(tmp_path))
+    assert coverage.count() == 1001 * rows.select("round").distinct().count()
