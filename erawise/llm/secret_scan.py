@@ -2,7 +2,8 @@
 
 Fixed patterns find assignments, access keys and long hexadecimal strings. Any other value that
 stands behind a credential word is judged by how many guesses an attacker needs: the cheapest way
-to cut it into known words, dates, repeats, keyboard walks and brute-force characters.
+to cut it into known words, dates, repeats, keyboard walks and brute-force characters. Known are
+common words of passwords and the most frequent words of the documents themselves.
 """
 
 from __future__ import annotations
@@ -10,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +39,36 @@ RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?")
 _STEPS = {a + b for row in KEY_ROWS for r in (row, row[::-1]) for a, b in zip(r, r[1:])}
-LONGEST_WORD = max(map(len, COMMON_WORDS))
+# Words of the documents that count as known, at most, and the letters that one may have.
+DOCUMENT_WORDS, LONGEST_WORD = 50_000, 24
 # Base-10 logarithm of the guesses from which a value counts as a secret.
 GUESSES = 8.0
 
 
-def guess_cost(value: str) -> float:
+def word_ranks(docs: DataFrame) -> dict[str, int]:
+    """Ranks of the most frequent alphabetic words of all texts, and of the common words of passwords.
+
+    What stands behind a credential word isn't counted, so that no secret makes itself known.
+    """
+    def count(batches):
+        for batch in batches:
+            seen = Counter()
+            for text in batch.column(0).to_pylist():
+                low = (text or "").lower()
+                if any(hint in low for hint in CONTEXT_HINTS):
+                    low = CONTEXT.sub(" ", low)
+                seen.update(low.split())
+            words = [w for w in seen if len(w) <= LONGEST_WORD and w.isalpha()]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([seen[w] for w in words], pa.int64())],
+                                             names=["word", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counts.orderBy(F.desc("n"), "word").limit(DOCUMENT_WORDS).collect()
+    ranks = {row.word: rank for rank, row in enumerate(top, 1)}
+    return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in RANKS.items()}
+
+
+def guess_cost(value: str, ranks: dict[str, int] = RANKS) -> float:
     """Base-10 logarithm of the guesses that the cheapest segmentation of ``value`` needs."""
     low, n = value.lower(), len(value)
     best = [0.0] + [math.inf] * n
@@ -54,7 +81,7 @@ def guess_cost(value: str) -> float:
         here = best[i]
         reach(i + 1, here + (1.0 if char.isdigit() else 1.42 if value[i].islower() else 1.8))
         for end in range(i + 2, min(n, i + LONGEST_WORD) + 1):
-            if rank := RANKS.get(low[i:end]):
+            if rank := ranks.get(low[i:end]):
                 reach(end, here + math.log10(rank + 1) + 0.3 * (value[i:end] != low[i:end]))
         if date := DATE.match(low, i):
             reach(date.end(), here + (2.1 if len(date[0]) == 4 else 4.6))
@@ -73,7 +100,7 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
-def find_spans(text: str, guesses: float = GUESSES) -> list[tuple[str, int, int]]:
+def find_spans(text: str, guesses: float = GUESSES, ranks: dict[str, int] = RANKS) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret in code points, by start and then kind."""
     low = text.lower()
     spans, context = [], any(hint in low for hint in CONTEXT_HINTS)
@@ -86,7 +113,7 @@ def find_spans(text: str, guesses: float = GUESSES) -> list[tuple[str, int, int]
         known = sorted((start, end) for _, start, end in spans)
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
-            if not any(a <= start and end <= b for a, b in known) and guess_cost(m[1]) >= guesses:
+            if not any(a <= start and end <= b for a, b in known) and guess_cost(m[1], ranks) >= guesses:
                 spans.append(("guess", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -102,8 +129,10 @@ def scan_secrets(docs: DataFrame, guesses: float = GUESSES) -> DataFrame:
     patterns alone. A null or empty text has none: counts are zero and ``spans`` is empty. Texts are
     scanned whole, repeated rows each on their own.
     """
+    ranks = word_ranks(docs)
+
     def scan(texts):
-        found = [find_spans(t.decode(), guesses) for t in texts]
+        found = [find_spans(t.decode(), guesses, ranks) for t in texts]
         count = lambda kind: [sum(s[0] == kind for s in spans) for spans in found]
         base = [_joined([s for s in spans if s[0] != "guess"]) for spans in found]
         return [count("assign"), count("access"), count("hex"),
@@ -115,11 +144,13 @@ def scan_secrets(docs: DataFrame, guesses: float = GUESSES) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, mark: str = "[REDACTED]", guesses: float = GUESSES) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; other rows and columns stay."""
+    ranks = word_ranks(docs)
+
     def redact(texts):
         out = []
         for text in map(bytes.decode, texts):
             parts, at = [], 0
-            for _, start, end in find_spans(text, guesses):
+            for _, start, end in find_spans(text, guesses, ranks):
                 if end > at:
                     parts += [text[at:start], mark] if start >= at else []
                     at = end
