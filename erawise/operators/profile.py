@@ -59,6 +59,25 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str],
     return moments.selectExpr(stacked)
 
 
+def correlation_pairs(rows: DataFrame, names: DataFrame, on: str, name: str, value: str,
+                      name_a: str = "col_a", name_b: str = "col_b") -> DataFrame:
+    """``correlation_matrix`` for long rows ``on, name, value`` and any number of ``names``.
+
+    Every two values of an ``on`` are paired and combined map-side by their names, so neither the
+    plan nor the driver holds a list of names. ``on`` and ``name`` together identify a row.
+    """
+    known = rows.where(F.col(value).isNotNull())
+    side = lambda n, v: known.select(F.col(on), F.col(name).alias(n), F.col(value).alias(v))
+    moments = (side("_low", "_x").join(side("_high", "_y"), on).where("_low <= _high")
+               .groupBy("_low", "_high").agg(*_pair_aggregates("_x", "_y", "p")))
+    every = names.select(F.col(name).alias(name_a)).crossJoin(names.select(F.col(name).alias(name_b)))
+    every = every.withColumns({"_low": F.least(name_a, name_b), "_high": F.greatest(name_a, name_b)})
+    corr = F.when(F.col(name_a) == F.col(name_b), F.expr(_pair_corr_sql("p", diagonal=True))).otherwise(
+        F.expr(_pair_corr_sql("p", diagonal=False)))
+    return every.join(moments, ["_low", "_high"], "left").select(
+        name_a, name_b, corr.alias("corr"), F.coalesce("p_n", F.lit(0)).cast("long").alias("n_rows"))
+
+
 def is_missing(df: DataFrame, column: str) -> Column:
     """NULL, or NaN for floating-point columns."""
     dtype = df.schema[column].dataType

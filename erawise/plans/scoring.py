@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from erawise.functions.normal import rank_to_uniform, with_inverse_normal_cdf
 from erawise.operators.predictions import align_scores, latest_predictions
-from erawise.operators.profile import correlation_matrix
+from erawise.operators.profile import correlation_matrix, correlation_pairs
 from erawise.operators.ranks import tied_ranks
 from erawise.operators.scoring import (
     approximate_era_correlation, degradation_check, drawdown_series, era_contribution,
@@ -27,8 +27,8 @@ MODEL_KEYS = ("model_name",)
 DEPLOYED_MODEL = "gbt_small_v1"
 NEW_MODEL = "gbt_small_v2"
 COMPLETE_CASE_FEATURE_SET = "small"
-# Upper bound on distinct model names fetched to the driver to name pivot columns.
-MAX_MODELS = 1000
+# Models that are correlated as columns of one table, at most; the plan grows with their pairs.
+PIVOTED_MODELS = 30
 
 
 def scoring_frame(spark: SparkSession, root: str, features: Sequence[str] = (),
@@ -155,25 +155,20 @@ def meta_model_corr_scores(spark: SparkSession, root: str) -> DataFrame:
     return era_correlation(rows, ["era"], "meta_model").select("era", "score", "n_rows")
 
 
-def model_names(spark: SparkSession, root: str, limit: int = MAX_MODELS) -> list[str]:
-    """The distinct model names, a small dimension; refuses to fetch more than ``limit``."""
-    names = [r[0] for r in read_table(spark, root, PREDICTIONS, ["model_name"])
-             .distinct().orderBy("model_name").take(limit + 1)]
-    if len(names) > limit:
-        raise ValueError(f"more than {limit} models; pass an explicit model list")
-    return names
-
-
 def model_prediction_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every ordered pair of models' current validation predictions.
 
-    Predictions are pivoted to one column per model on the id's partition, then all pairs are
-    correlated in one aggregation pass; no per-id row pairs are produced.
+    The predictions of a few models are pivoted to one column per model, and all pairs correlated in
+    one aggregation pass without per-id row pairs. More models are paired by id, however many.
     """
-    models = model_names(spark, root)
+    names = read_table(spark, root, PREDICTIONS, ["model_name"]).distinct()
+    models = sorted(r[0] for r in names.take(PIVOTED_MODELS + 1))
     ids = scan_panel(spark, root, columns=["id"], splits=["validation"])
     latest = (latest_predictions(read_table(spark, root, PREDICTIONS))
               .join(ids, "id", "left_semi"))
+    if len(models) > PIVOTED_MODELS:
+        return correlation_pairs(materialize(latest), materialize(names), "id", "model_name", "prediction",
+                                 "model_a", "model_b")
     wide = (latest.groupBy("id").pivot("model_name", models)
             .agg(F.first("prediction", ignorenulls=True)))
     return correlation_matrix(wide, models, "model_a", "model_b")
