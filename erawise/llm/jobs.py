@@ -6,10 +6,11 @@ Every job takes ``(spark, root)``, where ``root`` holds the tables as ``<name>.p
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from erawise.llm import (
-    decontamination, language_model, mixing, passages, quality_classifier, quality_rules, secret_scan,
-    simhash, toxicity, url_filter)
+    collocations, decontamination, language_model, mixing, passages, quality_classifier, quality_rules,
+    secret_scan, simhash, toxicity, url_filter, vector_search, whitening)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -66,3 +67,19 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix with weighted sources takes."""
     return mixing.mix_sources(table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector id."""
+    found = vector_search.search(table(spark, root, "embeddings"), F.col("id") % 50 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of every language whose words stand together most notably."""
+    return collocations.collocations(table(spark, root, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened components of every vector."""
+    return whitening.whitened_components(table(spark, root, "embeddings")).withColumnRenamed("id", "vec_id")
