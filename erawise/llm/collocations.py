@@ -142,20 +142,19 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LO
     ``longest`` words (five, as rows are sorted by that many), and ``lang, n`` with all words counted."""
     stored = materialize(index_shards(docs), "phrase-index")
     totals = stored.where("phrase IS NOT NULL").groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = []
+    everywhere = F.sum("n").over(Window.partitionBy("lang", "phrase"))  # one row per shard
+    phrases = None
     for words in range(1, longest + 1):
-        found = stored.where("phrase IS NOT NULL")
-        frequent.append(materialize(found.groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
-                                    .where(F.col("a") >= min_count), "phrases").withColumn("words", F.lit(words)))
+        live = stored.where("phrase IS NOT NULL").drop("steps").withColumn("a", everywhere)
+        live = materialize(live.where(F.col("a") >= min_count), "phrases")
+        frequent = live.groupBy("lang", "phrase").agg(F.max("a").alias("a")).withColumn("words", F.lit(words))
+        phrases = phrases.unionByName(frequent) if phrases else frequent
         if words < longest:
-            live = found.join(frequent[-1].select("lang", "phrase"), ["lang", "phrase"]).select(
-                F.col("shard").alias("of"), "phrase", "start", "n")
             index = stored.where("steps IS NOT NULL").select("shard", "lang", "steps")
+            live = live.select(F.col("shard").alias("of"), "phrase", "start", "n")
             stored = materialize(index.groupBy("shard").cogroup(live.groupBy("of")).applyInArrow(_grow_shard, INDEX),
                                  "phrase-index")
-    phrases = frequent[0]
-    for more in frequent[1:]:
-        phrases = phrases.unionByName(more)
+    phrases = materialize(phrases, "phrases")
     return phrases, totals
 
 
