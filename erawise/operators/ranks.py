@@ -2,10 +2,10 @@
 
 A plain ``rank()`` window sends a whole group (an era) to one task, so the largest era bounds
 the job. Here ranking works on the table of *distinct* values per group (hot tied values
-collapse in map-side partial aggregation), and each group is cut into value-range buckets.
-A bucket is ranked by a window partitioned by ``(group, bucket)``; the bucket's offset comes
-from a small per-bucket count table. Ties never straddle a bucket because the bucket is a
-monotone function of the value, so the result is exact however the values spread.
+collapse in map-side partial aggregation), and each group is cut into ranges at its own
+quantiles. Rows are shuffled by ``(group, range)`` and ranked by a window over the same keys; the
+range's offset comes from a small table of counts. Equal values always share a range, so the
+result is exact wherever the cuts lie, and an extreme value only widens the outermost range.
 
 The approximate variant skips the distinct-value shuffle entirely: one mergeable quantile
 sketch per group, then each row reads its position off the sketch's cut points.
@@ -18,33 +18,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Value-range buckets per group for exact ranking. A group of N distinct values spread evenly
-# over its range is ranked in window partitions of about N / RANK_BUCKETS values.
+from erawise.operators.keys import sized_broadcast
+from erawise.session import materialize
+
+# Ranges per group for exact ranking. A group of N distinct values is ranked in window
+# partitions of about N / RANK_BUCKETS values.
 RANK_BUCKETS = 16
 # Cut points per group for approximate ranking; the rank error is at most about n / (2 * cuts).
 APPROX_CUTS = 200
 
 
-def _value_buckets(vals: DataFrame, group_cols: list[str], value_col: str,
-                   buckets: int) -> DataFrame:
-    """Equal-width value bins between each group's minimum and maximum.
+def with_ranges(vals: DataFrame, rows: DataFrame, group_cols: list[str], value_col: str,
+                 buckets: int) -> DataFrame:
+    """``vals`` with ``_bucket``, the range of the value, and shuffled by group and range.
 
-    The bins must be identical for every consumer of ``vals`` (the ranking window and the
-    per-bin counts are separate branches that Spark may recompute), so they come from the
-    exact, order-independent minimum and maximum rather than from a quantile sketch whose
-    cut points depend on merge order. Floor of a monotone map keeps the order of values, and
-    equal values always share a bin.
+    The cuts are quantiles of ``rows``, from a sketch whose result may depend on the order in which
+    its parts are merged. They are stored, so that every branch of a plan and every repeated task
+    sees the same ones. A task gets them by broadcast, unless there are very many groups.
     """
     if buckets <= 1:
         return vals.withColumn("_bucket", F.lit(0))
-    bounds = vals.groupBy(*group_cols).agg(F.min(value_col).alias("_lo"),
-                                           F.max(value_col).alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    scaled = F.floor((F.col(value_col) - F.col("_lo")) / width * F.lit(buckets))
-    bucket = F.when(width > 0, F.least(scaled, F.lit(buckets - 1))).otherwise(F.lit(0))
-    return (vals.join(bounds, group_cols)
-            .withColumn("_bucket", bucket.cast("int"))
-            .drop("_lo", "_hi"))
+    fractions = [i / buckets for i in range(1, buckets)]
+    cuts = rows.groupBy(*group_cols).agg(
+        F.percentile_approx(value_col, fractions, 50 * buckets).alias("_cuts"))
+    cuts = materialize(cuts, "rank-cuts")
+    above = " + ".join(f"CAST(_cuts[{i}] < `{value_col}` AS INT)" for i in range(buckets - 1))
+    return (vals.join(sized_broadcast(cuts), group_cols)
+            .withColumn("_bucket", F.expr(above))
+            .drop("_cuts")
+            .repartition(*group_cols, "_bucket"))
 
 
 def value_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str,
@@ -56,10 +58,9 @@ def value_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str,
     group) and any ``extra_aggs`` computed over the rows of each (group, value).
     """
     group = list(group_cols)
-    vals = (df.where(F.col(value_col).isNotNull())
-            .groupBy(*group, value_col)
-            .agg(F.count(F.lit(1)).alias("ties"), *extra_aggs))
-    vals = _value_buckets(vals, group, value_col, buckets)
+    rows = df.where(F.col(value_col).isNotNull())
+    vals = rows.groupBy(*group, value_col).agg(F.count(F.lit(1)).alias("ties"), *extra_aggs)
+    vals = with_ranges(vals, rows, group, value_col, buckets)
     below = (Window.partitionBy(*group, "_bucket").orderBy(value_col)
              .rowsBetween(Window.unboundedPreceding, -1))
     vals = vals.withColumn("_below", F.coalesce(F.sum("ties").over(below), F.lit(0)))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erawise.functions.normal import rank_to_uniform, signed_power, with_inverse_normal_cdf
-from erawise.operators.ranks import RANK_BUCKETS, approximate_uniform, tied_ranks, value_ranks
+from erawise.operators.ranks import RANK_BUCKETS, approximate_uniform, value_ranks
 
 CORR_POWER = 1.5
 MMC_TARGET_SCALE = 4.0
@@ -148,10 +148,12 @@ def era_contribution(rows: DataFrame, group_cols: Sequence[str], prediction_col:
     group = list(group_cols)
     kept = rows.where(F.col(prediction_col).isNotNull() & F.col(meta_col).isNotNull()
                       & F.col(target_col).isNotNull())
-    kept = tied_ranks(kept, group, prediction_col, "_p_rank", "_n", buckets=buckets)
-    kept = tied_ranks(kept, group, meta_col, "_m_rank", "_n_m", buckets=buckets)
+    ranks = [value_ranks(kept, group, c, buckets=buckets)
+             .select(*group, c, F.col("avg_rank").alias(f"_{side}_rank"), F.col("n").alias(f"_n_{side}"))
+             for c, side in ((prediction_col, "p"), (meta_col, "m"))]
+    kept = kept.join(ranks[0], [*group, prediction_col]).join(ranks[1], [*group, meta_col])
     kept = kept.select(*group, F.col(target_col).alias("_y"),
-                       rank_to_uniform(F.col("_p_rank"), F.col("_n")).alias("_pu"),
+                       rank_to_uniform(F.col("_p_rank"), F.col("_n_p")).alias("_pu"),
                        rank_to_uniform(F.col("_m_rank"), F.col("_n_m")).alias("_mu"))
     kept = with_inverse_normal_cdf(with_inverse_normal_cdf(kept, "_pu", "_p"), "_mu", "_m")
     sums = (kept

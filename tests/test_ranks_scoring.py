@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from erawise.functions.normal import inverse_normal_cdf, with_inverse_normal_cdf
-from erawise.operators.ranks import approximate_uniform, tied_ranks, value_ranks
+from erawise.operators.ranks import approximate_uniform, tied_ranks, value_ranks, with_ranges
 from erawise.operators.scoring import (
     approximate_era_correlation, era_contribution, era_correlation, score_summary)
 from erawise.plans import scoring
@@ -172,3 +172,25 @@ def test_approximate_uniform_on_a_large_group(spark):
     got = approximate_uniform(df, ["k"], "v").agg(F.max(F.abs(
         F.col("u") - ((F.col("v") + 0.5) / 997)))).first()[0]
     assert got < 0.01
+
+
+def test_an_era_is_ranked_in_even_ranges_in_spite_of_extremes(spark):
+    rows = spark.range(4000).select(F.lit("0001").alias("era"), F.when(F.col("id") == 7, 1e300)
+                                    .otherwise(F.exp(F.col("id") / 100.0)).alias("v"))
+    ranges = with_ranges(rows, rows, ["era"], "v", 16).groupBy("_bucket").count().collect()
+    assert len(ranges) == 16 and max(r["count"] for r in ranges) < 300
+
+
+def test_rows_are_shuffled_by_era_and_range_before_ranking(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(100).select(F.format_string("000%d", F.col("id") % 2).alias("era"), F.col("id").cast("double").alias("v"))
+        ranked = value_ranks(rows, ["era"], "v")
+        plan = ranked._jdf.queryExecution().executedPlan().toString().splitlines()
+        window = next(i for i, line in enumerate(plan) if "Window [" in line and "_bucket" in line and "v#" in line)
+        exchange = next(line for line in plan[window + 1:] if "Exchange" in line)
+        assert "hashpartitioning(era" in exchange and "_bucket" in exchange
+        assert ranked.count() == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
