@@ -33,6 +33,17 @@ def test_publish_rerun_replaces_only_its_version(spark, sf001, scratch):
     assert counts == {"v4.0": n, "v5.0": n}
 
 
+def test_published_version_is_replaced_completely(spark, scratch):
+    rows = spark.createDataFrame([("train", "a", 1.0), ("validation", "b", 2.0)], "split string, id string, target double")
+    publish_split(rows, scratch, "5.10")
+    publish_split(rows, scratch, "5.1")
+    publish_split(rows.where("split = 'train'"), scratch, "5.10")
+    stored = sorted(tuple(r) for r in read_published(spark, scratch).collect())
+    assert stored == [("5.1", "train", "a", 1.0), ("5.1", "validation", "b", 2.0), ("5.10", "train", "a", 1.0)]
+    publish_split(rows.limit(0), scratch, "5.10")
+    assert read_published(spark, scratch, "5.10").count() == 0 and read_published(spark, scratch).count() == 2
+
+
 def test_landing_is_idempotent_and_order_free(spark, sf001, scratch):
     rows = spark.read.parquet(f"{sf001}/live_rows.parquet")
     out = os.path.join(scratch, "landed")
