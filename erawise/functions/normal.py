@@ -6,6 +6,7 @@ accurate to about 1e-16, entirely in built-in arithmetic so it stays inside whol
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,16 @@ FAR_TAIL_DENOMINATOR = (
     7.868691311456132591e-4, 1.8463183175100546818e-5, 1.4215117583164458887e-7,
     2.04426310338993978564e-15)
 
+# Hart's rational approximation of the upper tail (Computer Approximations, 1968, no. 5666), lowest
+# degree first, for |x| below SPLIT; a continued fraction takes over beyond it.
+TAIL_NUMERATOR = (
+    220.206867912376, 221.213596169931, 112.079291497871, 33.912866078383, 6.37396220353165,
+    0.700383064443688, 0.0352624965998911)
+TAIL_DENOMINATOR = (
+    440.413735824752, 793.826512519948, 637.333633378831, 296.564248779674, 86.7807322029461,
+    16.064177579207, 1.75566716318264, 0.0883883476483184)
+SPLIT = 7.07106781186547
+
 
 def _horner(coefficients: Sequence[float], x: Column) -> Column:
     result = F.lit(coefficients[-1])
@@ -90,6 +101,17 @@ def with_inverse_normal_cdf(df: DataFrame, u_col: str, out_col: str) -> DataFram
         "_inv_q", "_inv_c", "_inv_r", "_inv_near", "_inv_far")
 
 
+def normal_cdf(x: Column) -> Column:
+    """Standard normal distribution function, accurate to about 1e-14."""
+    z = F.abs(x)
+    fraction = z + F.lit(0.65)
+    for k in (4.0, 3.0, 2.0, 1.0):
+        fraction = z + F.lit(k) / fraction
+    near = _horner(TAIL_NUMERATOR, z) / _horner(TAIL_DENOMINATOR, z)
+    tail = F.exp(-z * z / 2) * F.when(z < SPLIT, near).otherwise(F.lit(1 / math.sqrt(2 * math.pi)) / fraction)
+    return F.when(x > 0, 1 - tail).otherwise(tail)
+
+
 def rank_to_uniform(avg_rank: Column, n: Column) -> Column:
     """Map a 1-based tie-averaged rank among ``n`` values into (0, 1)."""
     return (avg_rank - F.lit(0.5)) / n

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,3 +107,31 @@ def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
     """
     long = df.select(*by, *columns).unpivot(list(by), list(columns), name_col, value_col)
     return long.groupBy(name_col, *by, value_col).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def code_drift(rows: DataFrame, by: str, baseline: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How each feature's codes are distributed in every ``by`` group, against ``baseline``.
+
+    Output: ``by, feature, n_rows, null_share, train_null_share, drift``. ``drift`` is half the sum of
+    the absolute differences between the codes' shares of the non-NULL values, codes that only one
+    side has included: 0 for equal distributions, 1 for disjoint ones, NULL if a side has no value.
+    Codes of the baseline that a group lacks add their share, which is what the others leave of 1.
+    """
+    known = F.sum(F.when(F.col("code").isNotNull(), F.col("n_rows")))
+    share = lambda of: F.try_divide("n_rows", known.over(Window.partitionBy(*of)))
+    then = value_counts(baseline, features)
+    null_shares = then.groupBy("feature").agg(
+        (F.coalesce(F.sum(F.when(F.col("code").isNull(), F.col("n_rows"))), F.lit(0)) / F.sum("n_rows"))
+        .alias("train_null_share"), known.alias("_known"))
+    then = then.select("feature", "code", share(["feature"]).alias("_then")).where("code IS NOT NULL")
+    now = (value_counts(rows, features, by=[by]).withColumn("_now", share([by, "feature"]))
+           .join(then, ["feature", "code"], "left").withColumn("_then", F.coalesce("_then", F.lit(0.0))))
+    coded = F.col("code").isNotNull()
+    summed = now.groupBy(by, "feature").agg(
+        F.sum("n_rows").alias("n"), F.sum(F.when(~coded, F.col("n_rows"))).alias("_nulls"),
+        F.sum(F.when(coded, F.abs(F.col("_now") - F.col("_then")))).alias("_apart"),
+        F.sum(F.when(coded, F.col("_then"))).alias("_shared"))
+    drift = F.least(F.lit(1.0), (F.col("_apart") + F.greatest(F.lit(0.0), 1 - F.col("_shared"))) / 2)
+    return summed.join(null_shares, "feature", "left").select(
+        by, "feature", F.col("n").alias("n_rows"), (F.coalesce("_nulls", F.lit(0)) / F.col("n")).alias("null_share"),
+        "train_null_share", F.when(F.col("_apart").isNotNull() & (F.col("_known") > 0), drift).alias("drift"))

@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erawise.functions.normal import normal_cdf, rank_to_uniform, with_inverse_normal_cdf
+from erawise.operators.exposure import fill_with_group_mean, linear_residuals
 from erawise.operators.live import (
     current_live_state, land_rounds, read_landed, restrict_rounds, round_inventory)
 from erawise.operators.predictions import latest_predictions, upsert_predictions
-from erawise.session import scratch_path
-from erawise.sources.files import read_round_predictions, write_round_predictions
-from erawise.sources.tables import LIVE_ROWS, PANEL, PREDICTIONS, read_table
+from erawise.operators.profile import code_drift
+from erawise.operators.ranks import tied_ranks
+from erawise.session import materialize, scratch_path
+from erawise.sources.files import (
+    read_round_predictions, write_partitioned, write_round_predictions)
+from erawise.sources.tables import (
+    LIVE_ROWS, PANEL, PREDICTIONS, feature_columns, read_feature_set, read_table, scan_panel)
 
 SUBMITTING_MODEL = "gbt_small_v1"
 
@@ -104,3 +110,52 @@ def latest_model_predictions(spark: SparkSession, root: str, out: str | None = N
     """Upsert all submissions into a stored current-prediction table and return it."""
     out = out or scratch_path(spark, "latest-predictions")
     return upsert_predictions(spark, read_table(spark, root, PREDICTIONS), out)
+
+
+def live_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each live round's features have moved from the training rows, before it is scored.
+
+    Shows inputs that arrive shifted, empty or with new codes, one row per round and feature.
+    """
+    live, train = _live(spark, root), scan_panel(spark, root, splits=["train"])
+    return code_drift(current_live_state(live), "round", train, feature_columns(live))
+
+
+def _ranked_live_predictions(spark: SparkSession, root: str, features: list[str]) -> DataFrame:
+    """Every model's current predictions of live ids with ``u``, their place in (0, 1) by round."""
+    live = current_live_state(_live(spark, root).select("round", "id", "landed_at", *features))
+    latest = latest_predictions(read_table(spark, root, PREDICTIONS)).where(F.col("prediction").isNotNull())
+    rows = materialize(live.drop("landed_at").join(latest.select("model_name", "id", "prediction"), "id"))
+    ranked = tied_ranks(rows, ["model_name", "round"], "prediction")
+    return ranked.withColumn("u", rank_to_uniform(F.col("avg_rank"), F.col("n")))
+
+
+def blended_live_submission(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One submission per round from all models, stored as one CSV per round.
+
+    A model's predictions count by their rank among its predictions of the round, so models on
+    different scales weigh the same. An id gets the mean over the models that predicted it; ids that
+    none predicted are absent. ``n_models`` is returned beside the stored columns.
+    """
+    ranked = _ranked_live_predictions(spark, root, [])
+    blended = materialize(ranked.groupBy("round", "id").agg(
+        F.avg("u").alias("prediction"), F.count(F.lit(1)).alias("n_models")))
+    write_round_predictions(blended, out or scratch_path(spark, "blended"))
+    return blended
+
+
+def neutral_live_submission(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each model's live submissions without the part that is linear in the small features.
+
+    Ranks become normal scores, a fit per model and round removes the features' part, and the rest is
+    mapped back into (0, 1). A missing feature counts as its mean among the ranked ids. Stored as one
+    CSV per model and round.
+    """
+    features, keys = read_feature_set(spark, root, "small"), ["model_name", "round"]
+    normal = with_inverse_normal_cdf(_ranked_live_predictions(spark, root, features), "u", "gauss")
+    filled = materialize(fill_with_group_mean(materialize(normal), keys, features))
+    neutral = linear_residuals(filled, keys, "gauss", features).select(
+        *keys, "id", normal_cdf(F.col("residual")).alias("prediction"))
+    neutral = materialize(neutral)
+    write_partitioned(neutral.repartition(*keys), out or scratch_path(spark, "neutral"), keys, fmt="csv")
+    return neutral

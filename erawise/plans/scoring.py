@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from erawise.functions.normal import rank_to_uniform, with_inverse_normal_cdf
+from erawise.operators.exposure import feature_exposure, linear_residuals
 from erawise.operators.predictions import align_scores, latest_predictions
 from erawise.operators.profile import correlation_matrix, correlation_pairs
 from erawise.operators.ranks import tied_ranks
@@ -21,7 +22,7 @@ from erawise.operators.scoring import (
     era_correlation, metric_scores, rmse, score_summary)
 from erawise.session import materialize
 from erawise.sources.tables import (
-    PREDICTIONS, read_feature_set, read_meta_model, read_table, scan_panel)
+    PREDICTIONS, feature_columns, read_feature_set, read_meta_model, read_table, scan_panel)
 
 MODEL_KEYS = ("model_name",)
 DEPLOYED_MODEL = "gbt_small_v1"
@@ -151,7 +152,7 @@ def model_degradation_check(spark: SparkSession, root: str, old: str = DEPLOYED_
 def meta_model_corr_scores(spark: SparkSession, root: str) -> DataFrame:
     """The meta model's own per-era correlation on validation rows, the baseline to beat."""
     panel = scan_panel(spark, root, columns=["id", "era", "target"], splits=["validation"])
-    rows = panel.join(read_meta_model(spark, root), "id")
+    rows = materialize(panel.join(read_meta_model(spark, root), "id"))
     return era_correlation(rows, ["era"], "meta_model").select("era", "score", "n_rows")
 
 
@@ -230,10 +231,49 @@ def feature_target_era_corr(spark: SparkSession, root: str) -> DataFrame:
         "feature", "era", "target", "_st", F.col("code").cast("double").alias("code"))
     groups = eras.select("era", F.explode(F.array(*[F.lit(f) for f in features]))
                          .alias("feature"))
-    return correlation_from_centered(long, groups, ["feature", "era"], "code").select(
+    # An era has a handful of codes, so its distinct values need no further cuts.
+    return correlation_from_centered(long, groups, ["feature", "era"], "code", buckets=1).select(
         "feature", "era", "score", "n_rows")
 
 
+def feature_exposure_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far each model leans on a single feature, per era of the whole panel.
+
+    High values warn that a model stands or falls with one feature. Rows whose current prediction
+    is missing or infinite are left out.
+    """
+    panel = scan_panel(spark, root)
+    features = feature_columns(panel)
+    latest = latest_predictions(read_table(spark, root, PREDICTIONS)).select("model_name", "id", "prediction")
+    rows = latest.where(F.abs("prediction") < float("inf")).join(panel.select("id", "era", *features), "id")
+    return feature_exposure(rows, ["model_name", "era"], "prediction", features)
+
+
+# A fit on eight features and a constant leaves nothing to score in smaller eras.
+LEAST_NEUTRAL_ROWS = 10
+
+
+def feature_neutral_scores(spark: SparkSession, root: str) -> DataFrame:
+    """What each model adds beyond a linear use of the small features, per validation era.
+
+    The normal scores of the predictions' ranks lose their linear part in the features; the rest is
+    correlated with the target. The score is NULL in eras of fewer than ten complete rows, and where
+    the target is constant or nothing is left.
+    """
+    features, keys = _small_features(spark, root), ["model_name", "era"]
+    rows = materialize(scoring_frame(spark, root, features).drop("meta_model")
+                       .dropna(subset=["prediction", "target", *features]))
+    ranked = tied_ranks(rows, keys, "prediction").withColumn("u", rank_to_uniform(F.col("avg_rank"), F.col("n")))
+    normal = materialize(with_inverse_normal_cdf(ranked, "u", "gauss"))
+    sums = linear_residuals(normal, keys, "gauss", features).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max(F.abs("residual")).alias("_most"),
+        F.covar_pop("residual", "target").alias("_cov"), F.stddev_pop("residual").alias("_left"),
+        F.stddev_pop("target").alias("_target"))
+    defined = (F.col("n_rows") >= LEAST_NEUTRAL_ROWS) & (F.col("_most") > 1e-9)
+    score = F.when(defined, F.try_divide("_cov", F.col("_left") * F.col("_target")))
+    return sums.select(*keys, score.alias("score"), "n_rows")
+
+
 def apply_per_era(frame: DataFrame, metric: Callable[[pd.DataFrame], pd.DataFrame],
                   schema: StructType | str, group_cols: Sequence[str] = ("model_name", "era")
                   ) -> DataFrame:
