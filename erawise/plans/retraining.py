@@ -6,6 +6,7 @@ no model here is fitted on a later one than it could have seen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -139,3 +140,31 @@ def offset_ensemble(spark: SparkSession, root: str, stride: int = 4, out: str |
         scored = predict(scored, model).withColumnRenamed("prediction", name)
     mean = sum(F.col(name) for name in names) / stride
     return scored.select("id", "era", "data_type", *names, mean.alias("prediction"))
+
+
+def training_data_tradeoff(spark: SparkSession, root: str, feature_sets: Sequence[str] = ("small", "medium", "all"),
+                           strides: Sequence[int] = (1, 4)) -> DataFrame:
+    """What fewer training eras and fewer features cost in accuracy.
+
+    One model per feature set and stride, all scored on the validation eras whose targets don't overlap
+    those of training. One row each, with the size of its training data and the statistics of its scores.
+    """
+    sets = {name: read_feature_set(spark, root, name) for name in feature_sets}
+    rows = _rows(spark, root, sorted(set().union(*sets.values())), ["train", "validation"])
+    train = rows.where("data_type = 'train'")
+    last = int(train.agg(F.max("era")).first()[0])
+    held_out = rows.where("data_type = 'validation'").where(era_number(F.col("era")) >= last + KNOWN_AFTER)
+    facts, predicted = [], []
+    for stride in strides:
+        kept = training_rows(downsample_eras(train, stride) if stride > 1 else train)
+        n_eras, n_rows = kept.agg(F.count_distinct("era"), F.count(F.lit(1))).first()
+        for name, features in sets.items():
+            model = train_gbt(kept, features, MANAGED)
+            predicted.append(predict(held_out, model, ["era", "target"]).withColumns(
+                {"feature_set": F.lit(name), "stride": F.lit(stride)}))
+            facts.append((name, stride, len(features), n_eras, n_rows))
+    keys = ["feature_set", "stride"]
+    scores = era_correlation(materialize(reduce(DataFrame.unionByName, predicted)), [*keys, "era"], "prediction")
+    facts = spark.createDataFrame(facts, "feature_set string, stride int, n_features int, n_train_eras long, n_train_rows long")
+    return facts.join(score_summary(scores, keys), keys, "left").select(
+        *facts.columns, "mean", "std", "sharpe", F.coalesce("n_eras", F.lit(0)).alias("n_eras"))

@@ -5,18 +5,17 @@ Each job takes the session and the folder holding the tables, and returns a lazy
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from erawise.functions.eras import era_number
 from erawise.functions.normal import rank_to_uniform, with_inverse_normal_cdf
 from erawise.operators.exposure import feature_exposure, linear_residuals
 from erawise.operators.predictions import align_scores, latest_predictions
 from erawise.operators.profile import correlation_matrix, correlation_pairs
-from erawise.operators.ranks import tied_ranks
+from erawise.operators.ranks import tied_ranks, value_ranks
 from erawise.operators.scoring import (
     approximate_era_correlation, degradation_check, drawdown_series, era_contribution,
     era_correlation, metric_scores, rmse, score_summary)
@@ -33,17 +32,21 @@ PIVOTED_MODELS = 30
 
 
 def scoring_frame(spark: SparkSession, root: str, features: Sequence[str] = (),
-                  split: str = "validation", ids: DataFrame | None = None) -> DataFrame:
+                  split: str = "validation", ids: DataFrame | None = None,
+                  models: Sequence[str] | None = None) -> DataFrame:
     """Each model's current predictions aligned with one split's targets and the meta model.
 
     One row per model and distinct panel id of ``split`` that the model submitted:
     ``model_name, id, era, prediction, target, meta_model`` plus ``features``. ``ids`` (a frame
-    with an ``id`` column) optionally restricts the panel rows first.
+    with an ``id`` column) optionally restricts the panel rows first, ``models`` the predictions read.
     """
     panel = scan_panel(spark, root, columns=["id", "era", "target", *features], splits=[split])
     if ids is not None:
         panel = panel.join(ids.select("id"), "id", "left_semi")
-    latest = latest_predictions(read_table(spark, root, PREDICTIONS))
+    predictions = read_table(spark, root, PREDICTIONS)
+    if models is not None:
+        predictions = predictions.where(F.col("model_name").isin(list(models)))
+    latest = latest_predictions(predictions)
     aligned = align_scores(latest.select("model_name", "id", "prediction"), panel,
                            read_meta_model(spark, root))
     return aligned.select("model_name", "id", "era", "prediction", "target", "meta_model",
@@ -63,9 +66,10 @@ def _small_features(spark: SparkSession, root: str) -> list[str]:
     return read_feature_set(spark, root, COMPLETE_CASE_FEATURE_SET)
 
 
-def _era_scores(spark: SparkSession, root: str, ids: DataFrame | None = None) -> DataFrame:
+def _era_scores(spark: SparkSession, root: str, ids: DataFrame | None = None,
+                models: Sequence[str] | None = None) -> DataFrame:
     features = _small_features(spark, root)
-    frame = materialize(scoring_frame(spark, root, features, ids=ids))
+    frame = materialize(scoring_frame(spark, root, features, ids=ids, models=models))
     return metric_scores(_corr_scores(frame), _mmc_scores(frame, features))
 
 
@@ -122,7 +126,7 @@ def prediction_rmse(spark: SparkSession, root: str) -> DataFrame:
 
 def _two_model_scores(spark: SparkSession, root: str, old: str, new: str) -> DataFrame:
     """Per-era scores of two models side by side: ``metric, era, old_score, new_score``."""
-    scores = _era_scores(spark, root).where(F.col("model_name").isin(old, new))
+    scores = _era_scores(spark, root, models=[old, new])
     return (scores.groupBy("metric", "era")
             .agg(F.max(F.when(F.col("model_name") == old, F.col("score"))).alias("old_score"),
                  F.max(F.when(F.col("model_name") == new, F.col("score"))).alias("new_score")))
@@ -274,35 +278,69 @@ def feature_neutral_scores(spark: SparkSession, root: str) -> DataFrame:
     return sums.select(*keys, score.alias("score"), "n_rows")
 
 
-def apply_per_era(frame: DataFrame, metric: Callable[[pd.DataFrame], pd.DataFrame],
-                  schema: StructType | str, group_cols: Sequence[str] = ("model_name", "era")
-                  ) -> DataFrame:
-    """Run a caller-supplied pandas metric on each group's rows (one group per task call).
+def apply_per_era(frame: DataFrame, metrics: Mapping[str, Column],
+                  group_cols: Sequence[str] = ("model_name", "era")) -> DataFrame:
+    """Caller-supplied metrics of every group: its columns, ``metric``, ``value`` and ``n_rows``.
 
-    This is the escape hatch for custom metrics; the built-in metrics stay on the native path.
-    A group is materialised in one Python worker, so use it for per-era statistics whose groups
-    fit in memory.
+    A metric is an aggregate expression over the rows with both prediction and target. It can use their
+    columns and ``prediction_rank`` and ``target_rank``, the tie-averaged ranks in the group. As Spark adds
+    up partial results, an era never has to fit into one task. A group without such rows gets NULL.
     """
-    return frame.groupBy(*group_cols).applyInPandas(metric, schema)
-
-
-def _spearman_metric(pdf: pd.DataFrame) -> pd.DataFrame:
-    kept = pdf.dropna(subset=["prediction", "target"])
-    n = len(kept)
-    value = None
-    if n >= 2 and kept["prediction"].nunique() > 1 and kept["target"].nunique() > 1:
-        r = kept["prediction"].rank().corr(kept["target"].rank())
-        value = None if pd.isna(r) else float(r)
-    return pd.DataFrame({"model_name": [pdf["model_name"].iloc[0]], "era": [pdf["era"].iloc[0]],
-                         "metric": ["spearman"], "value": [value], "n_rows": [n]})
+    group, sides = list(group_cols), ("prediction", "target")
+    frame = materialize(frame)
+    complete = ranked = frame.dropna(subset=list(sides))
+    for side in sides:
+        ranks = value_ranks(complete, group, side).select(*group, side, F.col("avg_rank").alias(f"{side}_rank"))
+        ranked = ranked.join(ranks, [*group, side])
+    named = [metric.cast("double").alias(f"_{i}") for i, metric in enumerate(metrics.values())]
+    values = ranked.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), *named)
+    results = F.explode(F.array(*[F.struct(F.lit(name).alias("metric"), F.col(f"_{i}").alias("value"))
+                                  for i, name in enumerate(metrics)]))
+    return (frame.select(*group).distinct().join(values, group, "left")
+            .select(*group, results.alias("_m"), F.coalesce("_n", F.lit(0)).alias("n_rows"))
+            .select(*group, "_m.metric", "_m.value", "n_rows"))
+
+
+def rank_correlation() -> Column:
+    """Spearman's correlation of prediction and target, for ``apply_per_era``; NULL if either is constant."""
+    a, b = "prediction_rank", "target_rank"
+    return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
 
 
 def per_era_user_metric(spark: SparkSession, root: str) -> DataFrame:
-    """Spearman rank correlation per model and era, computed by a user-style pandas function."""
+    """Spearman rank correlation per model and era, as an example of a caller's own metric."""
     frame = scoring_frame(spark, root).select("model_name", "era", "prediction", "target")
-    return apply_per_era(frame, _spearman_metric,
-                         "model_name string, era string, metric string, value double, "
-                         "n_rows long")
+    return apply_per_era(frame, {"spearman": rank_correlation()})
+
+
+# Eras ahead that a target looks; those of eras less than this apart overlap.
+TARGET_ERAS = 4
+
+
+def model_difference_significance(spark: SparkSession, root: str) -> DataFrame:
+    """Whether one model really beats another: mean score difference, its standard error and their ratio.
+
+    One row per metric and two models, over the eras in which both have a score. Overlapping targets make
+    the differences of nearby eras alike; their products enter the error with a weight that falls with
+    the distance. The error and the ratio are NULL for a single era, the ratio also without any error.
+    """
+    scores = materialize(_era_scores(spark, root).where("score IS NOT NULL"))
+    side = lambda name: scores.select("metric", "era", F.col("model_name").alias(f"model_{name}"),
+                                      F.col("score").alias(f"_{name}"))
+    keys = ["metric", "model_a", "model_b"]
+    both = side("a").join(side("b"), ["metric", "era"]).where("model_a < model_b")
+    both = both.withColumns({"_d": F.col("_b") - F.col("_a"), "_no": era_number(F.col("era"))})
+    both = both.withColumn("_e", F.col("_d") - F.avg("_d").over(Window.partitionBy(*keys)))
+    eras = Window.partitionBy(*keys).orderBy("_no")
+    later = [F.coalesce(F.sum("_e").over(eras.rangeBetween(k, k)), F.lit(0.0)) * (1 - k / TARGET_ERAS)
+             for k in range(1, TARGET_ERAS)]
+    summed = both.withColumn("_s", F.col("_e") * (F.col("_e") + 2 * sum(later))).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_eras"), F.avg("_d").alias("mean_diff"), F.sum("_s").alias("_s"))
+    error = F.sqrt(F.greatest(F.col("_s"), F.lit(0.0))) / F.col("n_eras")
+    error = F.when(F.col("n_eras") > 1, F.when(error < 1e-12, 0.0).otherwise(error))
+    return summed.withColumn("std_error", error).select(
+        *keys, "n_eras", "mean_diff", "std_error",
+        F.when(F.col("std_error") > 0, F.try_divide("mean_diff", "std_error")).alias("t_stat"))
 
 
 def prepared_validation_report(panel: DataFrame, predictions: DataFrame, meta: DataFrame,

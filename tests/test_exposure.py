@@ -133,3 +133,36 @@ def test_neutral_submission_matches_a_fit_per_round(spark, odd, tables, scratch)
         left = _left_over(_gauss(part["prediction"]), features.fillna(features.mean()).fillna(0))
         expected = [NormalDist().cdf(x) for x in left]
         assert np.allclose(got.loc[[(*key, i) for i in part["id"]]], expected, atol=1e-8), key
+
+
+def test_user_metric_is_spearman_per_era(spark, odd, tables):
+    rows = tables["latest"].merge(tables["panel"].query("data_type == 'validation'"), on="id")
+    got = {(r.model_name, r.era): r for r in scoring.per_era_user_metric(spark, odd).collect()}
+    assert len(got) == rows.groupby(["model_name", "era"]).ngroups
+    for key, era in rows.groupby(["model_name", "era"]):
+        both = era[["prediction", "target"]].dropna().rank()
+        flat = len(both) < 2 or both.nunique().min() < 2
+        expected = None if flat else pytest.approx(np.corrcoef(both["prediction"], both["target"])[0, 1], abs=1e-9)
+        assert (got[key].metric, got[key].n_rows, got[key].value) == ("spearman", len(both), expected), key
+
+
+def test_model_differences_allow_for_overlapping_targets(spark, odd):
+    scores = pd.concat([scoring.per_era_corr_scores(spark, odd).toPandas().assign(metric="corr"),
+                        scoring.per_era_mmc_scores(spark, odd).toPandas().assign(metric="mmc")]).dropna(subset=["score"])
+    expected = {}
+    for metric, part in scores.groupby("metric"):
+        wide = part.pivot(index="era", columns="model_name", values="score")
+        for a in wide:
+            for b in wide:
+                d = (wide[b] - wide[a]).dropna()
+                if a < b and len(d):
+                    e = {int(era): v for era, v in (d - d.mean()).items()}
+                    s = sum(v * v for v in e.values()) + 2 * sum(
+                        (1 - k / 4) * v * e.get(i + k, 0) for k in (1, 2, 3) for i, v in e.items())
+                    error = np.sqrt(max(s, 0)) / len(d) if len(d) > 1 else None
+                    error = 0.0 if error is not None and error < 1e-12 else error
+                    expected[metric, a, b] = (len(d), d.mean(), error, d.mean() / error if error else None)
+    got = {(r[0], r[1], r[2]): r[3:] for r in scoring.model_difference_significance(spark, odd).collect()}
+    assert got.keys() == expected.keys() and expected
+    for key, row in expected.items():
+        assert [x if x is None else pytest.approx(x, abs=1e-9) for x in row] == list(got[key]), key

@@ -80,6 +80,17 @@ def test_ensemble_averages_models_of_all_offsets(spark, sf0001, panel, quick, sc
     assert sorted(os.listdir(scratch)) == list(models.columns)
 
 
+def test_tradeoff_compares_models_by_their_training_data(spark, sf0001, panel, quick):
+    got = retraining.training_data_tradeoff(spark, sf0001, ["small", "medium"]).toPandas().set_index(["feature_set", "stride"])
+    train = panel.query("data_type == 'train'").dropna(subset=["target"])
+    kept = sorted(panel.query("data_type == 'train'")["era"].unique())[::4]
+    assert sorted(got.index) == [("medium", 1), ("medium", 4), ("small", 1), ("small", 4)]
+    assert got.loc[("small", 1), "n_features"] == 8 and got.loc[("medium", 4), "n_features"] == 16
+    assert (got.xs(1, level=1)["n_train_rows"] == len(train)).all()
+    assert (got.xs(4, level=1)["n_train_rows"] == train["era"].isin(kept).sum()).all()
+    assert got["n_eras"].min() > 0 and got["mean"].between(-1, 1).all()
+
+
 def test_stream_scores_equal_batch_scores_after_restart_and_new_landing(spark, sf0001, scratch):
     path = lambda name: os.path.join(scratch, name)
     features = ["feature_00", "feature_03"]
