@@ -35,7 +35,7 @@ def split_fields(clean: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A quoted field loses its quotes and a doubled quote stands for one; empty is NULL."""
-    quoted = field.rlike('^".*"$') & (F.length(field) >= 2)
+    quoted = field.rlike(r'(?s)\A".*"\z')
     inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
     value = F.when(quoted, inner).otherwise(field)
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)

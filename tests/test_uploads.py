@@ -6,8 +6,9 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from erawise.operators.uploads import coerce_numeric, normalize_era
+from erawise.operators.uploads import coerce_numeric, normalize_era, unquote
 from erawise.plans import uploads
 
 FIELDS = ["id", "era", "target"] + [f"feature_{i:02d}" for i in range(8)]
@@ -94,6 +95,13 @@ def test_coerce_numeric_cases(spark, text, value):
     assert got == value
 
 
+@pytest.mark.parametrize("field,value", [
+    ('"a\rb"', "a\rb"), ('"a\u2028b"', "a\u2028b"), ('"a""b"', 'a"b'), ('""', None), ('"', '"'), ('"a"\n', '"a"\n'), ("", None)])
+def test_quoted_fields_lose_their_quotes_whatever_they_hold(spark, field, value):
+    row = spark.createDataFrame([(field,)], "f string").select(unquote(F.col("f")).alias("v")).first()
+    assert row.v == value
+
+
 def test_normalize_era(spark):
     from pyspark.sql import functions as F
     rows = spark.createDataFrame([("12",), (" 0361 ",), ("12345",), ("1a",), (None,)], "v string")
