@@ -1,26 +1,50 @@
 """A small gated recurrent language model in numpy.
 
-Words are numbers below ``CLASSES * CLASS_WORDS``. The next word's probability is that of its class
-times that of the word within the class, so a word costs two short softmaxes instead of a long one.
-Texts run side by side, longest first, in windows of ``WINDOW`` words; the state at the end of a
-window starts the next one, both in training, where errors flow back within the window only, and in
-scoring, where a text's probability thus depends on all of its words.
+Words are numbers, the most frequent first, in classes of neighbouring numbers. The next word's
+probability is that of its class times that of the word within the class, so a word costs two short
+softmaxes instead of a long one. A new model predicts by word counts alone; training adds
+what the words before tell. The state at the end of a window of words starts the next one, both in
+training, where errors flow back within the window only, and in scoring, where a text's probability
+thus depends on all of its words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import cache
+
 import numpy as np
 
-CLASSES, CLASS_WORDS, HIDDEN, WINDOW = 32, 32, 16, 16
-# Words whose states are held before they are scored together.
-HELD_WORDS = 1 << 16
+HIDDEN, WINDOW = 16, 16
+# Places of the training text that are read side by side.
+LANES = 512
+# Words that are held before they are learned from, or before their states are scored.
+TRAINED_WORDS, HELD_WORDS = 1 << 20, 1 << 15
+
+
+@cache
+def class_bounds(n_words: int) -> np.ndarray:
+    """The first number of each class and the end; classes grow by a tenth each, as rare words need few sums."""
+    sizes = np.ceil(8 * 1.1 ** np.arange(n_words)[:200]).astype(np.int64)
+    ends = np.cumsum(sizes)
+    return np.array([0, *ends[ends < n_words], n_words])
+
+
+def new_model(counts: np.ndarray, seed: int = 0) -> dict[str, np.ndarray]:
+    """A model of ``len(counts)`` words, 65,536 at most; ``counts`` says how often each occurs."""
+    n = counts + 0.1
+    bounds = class_bounds(len(n))
+    per_class = np.add.reduceat(n, bounds[:-1])
+    draw = lambda *shape: np.random.default_rng(seed).normal(0, 0.1, shape)
+    model = {"input": draw(len(n), 3 * HIDDEN), "state": draw(HIDDEN, 3 * HIDDEN),
+             "class": np.zeros((HIDDEN, len(per_class))), "class_bias": np.log(per_class / n.sum()),
+             "word": np.zeros((len(n), HIDDEN)), "word_bias": np.log(n / np.repeat(per_class, np.diff(bounds)))}
+    return {k: v.astype(np.float32) for k, v in model.items()}
 
 
-def new_model(seed: int = 0) -> dict[str, np.ndarray]:
-    draw = lambda *shape: np.random.default_rng(seed).normal(0, 0.1, shape).astype(np.float32)
-    return {"input": draw(CLASSES * CLASS_WORDS, 3 * HIDDEN), "state": draw(HIDDEN, 3 * HIDDEN),
-            "class": draw(HIDDEN, CLASSES), "class_bias": np.zeros(CLASSES, np.float32),
-            "word": draw(CLASSES, HIDDEN, CLASS_WORDS), "word_bias": np.zeros((CLASSES, CLASS_WORDS), np.float32)}
+def new_squares(model: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Sums of squared gradients, which set the step sizes; one a word for what a word puts in."""
+    return {k: np.full_like(v[:, :1] if k == "input" else v, 1e-6) for k, v in model.items()}
 
 
 def _step(model: dict, state: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -32,30 +56,37 @@ def _step(model: dict, state: np.ndarray, words: np.ndarray) -> tuple[np.ndarray
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+    logits -= logits.max(axis=1, keepdims=True)
+    odds = np.exp(logits, out=logits)
+    odds /= odds.sum(axis=1, keepdims=True)
+    return odds
 
 
 def _log_chances(model: dict, states: np.ndarray, words: np.ndarray, grads: dict | None = None):
     """Natural logarithms of the words' probabilities; with ``grads``, also the states' gradients."""
-    groups, inner, rows = words // CLASS_WORDS, words % CLASS_WORDS, np.arange(len(words))
+    bounds = class_bounds(len(model["word"]))
+    order, rows = np.argsort(words, kind="stable"), np.arange(len(words))
+    states, words = states[order], words[order].astype(np.int64)
+    ends = np.searchsorted(words, bounds)
+    groups = np.repeat(np.arange(len(bounds) - 1), np.diff(ends))
     chance = _softmax(states @ model["class"] + model["class_bias"])
     logs, back = np.log(chance[rows, groups] + 1e-30), None
     if grads is not None:
         chance[rows, groups] -= 1
         grads["class"], grads["class_bias"] = states.T @ chance, chance.sum(axis=0)
         back = chance @ model["class"].T
-    order = np.argsort(groups, kind="stable")
-    ends = np.searchsorted(groups[order], np.arange(CLASSES + 1))
     for k in np.flatnonzero(np.diff(ends)):
-        own = order[ends[k]:ends[k + 1]]
-        chance = _softmax(states[own] @ model["word"][k] + model["word_bias"][k])
-        logs[own] += np.log(chance[np.arange(len(own)), inner[own]] + 1e-30)
+        own, inner = slice(ends[k], ends[k + 1]), slice(bounds[k], bounds[k + 1])
+        chance = _softmax(states[own] @ model["word"][inner].T + model["word_bias"][inner])
+        at = rows[:ends[k + 1] - ends[k]], words[own] - bounds[k]
+        logs[own] += np.log(chance[at] + 1e-30)
         if grads is not None:
-            chance[np.arange(len(own)), inner[own]] -= 1
-            grads["word"][k], grads["word_bias"][k] = states[own].T @ chance, chance.sum(axis=0)
-            back[own] += chance @ model["word"][k].T
-    return logs, back
+            chance[at] -= 1
+            grads["word"][inner], grads["word_bias"][inner] = chance.T @ states[own], chance.sum(axis=0)
+            back[own] += chance @ model["word"][inner]
+    placed = np.empty_like(order)
+    placed[order] = rows
+    return logs[placed], None if back is None else back[placed]
 
 
 def _windows(texts: list[np.ndarray]):
@@ -88,54 +119,76 @@ def score(model: dict, texts: list[np.ndarray]) -> np.ndarray:
             n = len(words)
             held.append((state[:n], words))
             state, count = _step(model, state[:n], words)[0], count + n
-        if count >= HELD_WORDS:
-            settle()
-            count = 0
+            if count >= HELD_WORDS:
+                settle()
+                count = 0
     if held:
         settle()
     return total
 
 
-def train(texts: list[np.ndarray], epochs: int = 2, side_by_side: int = 64, rate: float = 0.05,
-          seed: int = 0) -> dict[str, np.ndarray]:
-    """A model fitted by truncated backpropagation, with adaptive step sizes."""
-    model = new_model(seed)
-    squares = {k: np.full_like(v, 1e-6) for k, v in model.items()}
-    texts = sorted((t for t in texts if len(t)), key=len)
-    groups = [texts[i:i + side_by_side] for i in range(0, len(texts), side_by_side)]
-    for _ in range(epochs):
-        for g in np.random.default_rng(seed).permutation(len(groups)):
-            state = np.zeros((len(groups[g]), HIDDEN), np.float32)
-            for window in _windows(groups[g])[1]:
-                state = _learn(model, squares, state, window, rate)
-    return model
+def learn(model: dict, squares: dict, texts: Iterable[np.ndarray], rate: float = 0.05) -> int:
+    """Fit ``model`` in place by truncated backpropagation over ``texts``; returns their words.
+
+    Texts follow one another and are then cut into lanes of equal length, so that long ones don't
+    run alone. The state is cleared where a text starts.
+    """
+    held, count, total = [], 0, 0
+
+    def settle() -> None:
+        words = np.concatenate(held)
+        carried = np.ones(len(words), np.float32)
+        carried[np.cumsum([0, *map(len, held[:-1])])] = 0
+        lanes = min(LANES, -(-len(words) // WINDOW))
+        state = np.zeros((lanes, HIDDEN), np.float32)
+        cut = [_windows(np.array_split(part, lanes))[1] for part in (words, carried)]
+        for window in zip(*cut):
+            state = _learn(model, squares, state, *window, rate)
+        held.clear()
+
+    for text in texts:
+        if len(text):
+            held.append(text)
+            count, total = count + len(text), total + len(text)
+        if count >= TRAINED_WORDS:
+            settle()
+            count = 0
+    if held:
+        settle()
+    return total
 
 
-def _learn(model: dict, squares: dict, state: np.ndarray, window: list[np.ndarray], rate: float) -> np.ndarray:
+def _learn(model: dict, squares: dict, state: np.ndarray, window: list[np.ndarray], carried: list[np.ndarray],
+           rate: float) -> np.ndarray:
     """One window forwards and backwards; returns the state that the next window starts from."""
     befores, steps = [], []
-    for words in window:
-        befores.append(state[:len(words)])
+    for words, carry in zip(window, carried):
+        befores.append(state[:len(words)] * carry[:, None])
         steps.append(_step(model, befores[-1], words))
         state = steps[-1][0]
-    grads = {k: np.zeros_like(v) for k, v in model.items()}
-    _, back = _log_chances(model, np.concatenate(befores), np.concatenate(window), grads)
+    flat = np.concatenate(window)
+    grads = {k: np.zeros_like(v) for k, v in model.items() if k != "input"}
+    _, back = _log_chances(model, np.concatenate(befores), flat, grads)
     parts = np.split(back, np.cumsum([len(w) for w in window])[:-1])
-    later = np.zeros_like(state)
-    for words, before, (_, keep, reset, fresh, own), part in reversed([*zip(window, befores, steps, parts)]):
+    later, put_in = np.zeros_like(state), []
+    for before, carry, (_, keep, reset, fresh, own), part in reversed([*zip(befores, carried, steps, parts)]):
         due = np.zeros_like(before)
         due[:len(later)] = later
         inner = due * (1 - keep) * (1 - fresh ** 2)
         given = np.concatenate([due * (before - fresh) * keep * (1 - keep),
                                 inner * own * reset * (1 - reset), inner], axis=1)
+        put_in.append(given)
         through = given.copy()
         through[:, 2 * HIDDEN:] *= reset
-        np.add.at(grads["input"], words, given)
         grads["state"] += before.T @ through
-        later = due * keep + through @ model["state"].T + part
-    seen = sum(map(len, window))
+        later = (due * keep + through @ model["state"].T + part) * carry[:, None]
     for k, grad in grads.items():
-        grad = np.clip(grad / seen, -1, 1)
+        grad = np.clip(grad / len(flat), -1, 1)
         squares[k] += grad ** 2
         model[k] -= rate * grad / np.sqrt(squares[k])
+    order = np.argsort(flat, kind="stable")
+    words, starts = np.unique(flat[order], return_index=True)
+    grad = np.add.reduceat(np.concatenate(put_in[::-1])[order], starts) / len(flat)
+    squares["input"][words] += (grad ** 2).mean(axis=1, keepdims=True)
+    model["input"][words] -= rate * grad / np.sqrt(squares["input"][words])
     return state

@@ -39,7 +39,7 @@ def map_texts(docs: DataFrame, compute: Callable[[list[bytes]], Sequence[Sequenc
     per entry of ``columns``, which names and types them as in ``"n_words long, kept boolean"``.
     Other columns of ``docs`` are neither read nor returned.
     """
-    rows = docs.select(*keep, F.coalesce(F.col(text_col), F.lit("")).alias(TEXT))
+    rows = docs.select(*keep, F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias(TEXT))
     added = StructType.fromDDL(columns)
     schema = StructType([*(rows.schema[c] for c in keep), *added])
 
@@ -47,7 +47,7 @@ def map_texts(docs: DataFrame, compute: Callable[[list[bytes]], Sequence[Sequenc
         types = to_arrow_schema(added)
         for whole in batches:
             for batch in _slices(whole):
-                found = compute(batch.column(TEXT).cast(pa.binary()).to_pylist())
+                found = compute(batch.column(TEXT).to_pylist())
                 made = [pa.array(v, type=t.type) for v, t in zip(found, types, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c) for c in keep), *made], names=schema.names)
