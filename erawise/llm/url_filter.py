@@ -46,18 +46,29 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Co
 
 
 def _address(url: Column) -> Column:
-    """What tells pages apart: host, path and query, but neither scheme nor fragment."""
-    return F.concat(host_of(url), F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^#]*)", 1))
+    """What tells pages apart: host, path and query, but neither scheme nor fragment; no path is ``/``."""
+    rest = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^#]*)", 1)
+    return F.concat(host_of(url), F.when(rest.startswith("/") | ~url.contains("://"), F.lit("")).otherwise(F.lit("/")), rest)
+
+
+def _without_dots(url: Column) -> Column:
+    """``url`` with the steps ``.`` and ``..`` of its path carried out."""
+    part = lambda i: F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)([^?#]*)(.*)$", i)
+    steps = F.split(F.regexp_replace(part(2), r"/\.\.?$", "$0/"), "/")
+    done = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step)))))
+    return F.concat(part(1), F.lit("/"), F.array_join(done, "/"), part(3))
 
 
 def _absolute(link: Column, page: Column) -> Column:
     """``link`` as found on ``page``, made absolute."""
-    site = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1)
-    folder = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*(?:/[^?#]*/|/)?)", 1)
-    return (F.when(link.contains("://"), link).when(link.startswith("//"), F.concat(F.lit("http:"), link))
-            .when(link.startswith("/"), F.concat(site, link))
-            .otherwise(F.concat(F.when(folder.endswith("/") & (folder != F.concat(F.split_part(site, F.lit("://"), F.lit(1)), F.lit("://"))), folder)
-                                .otherwise(F.concat(site, F.lit("/"))), link)))
+    part = lambda pattern: F.regexp_extract(page, rf"(?s)^(.*?://[^/?#]*{pattern})", 1)
+    site, folder = part(""), part("(?:/[^?#]*/|/)")
+    return _without_dots(
+        F.when(link.contains("://"), link).when(link.startswith("//"), F.concat(F.lit("http:"), link))
+        .when(link.startswith("/"), F.concat(site, link)).when(link.startswith("?"), F.concat(part("[^?#]*"), link))
+        .otherwise(F.concat(F.when(folder == "", F.concat(site, F.lit("/"))).otherwise(folder), link)))
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
