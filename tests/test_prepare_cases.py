@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from erawise.functions.eras import shift_era
 from erawise.operators.prepare import (
     downsample_eras, embargo_eras, era_positions, exclude_eras, stride_and_embargo)
+from erawise.sources.tables import unique_panel_rows
 
 
 def _eras(spark, split, numbers):
@@ -69,3 +70,12 @@ def test_coerce_columns(spark):
 
     df = spark.createDataFrame([("a", " 2 ", "x")], "id string, v string, w string")
     assert coerce_columns(df, ["v", "w"]).first() == ("a", 2.0, None)
+
+
+@pytest.mark.parametrize("resolve", [unique_panel_rows])
+def test_rows_are_dealt_by_key_before_they_are_compared(spark, resolve):
+    rows = spark.range(6).selectExpr("cast(id % 3 as string) id", "id % 3 round", "id landed_at", "'x' feature_a")
+    found = resolve(rows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
+    assert {r.id for r in found.collect()} == {"0", "1", "2"}
