@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from erawise.functions.eras import shift_era
+from erawise.operators.live import current_live_state
 from erawise.operators.prepare import (
     downsample_eras, embargo_eras, era_positions, exclude_eras, stride_and_embargo)
 from erawise.sources.tables import unique_panel_rows
@@ -72,7 +73,7 @@ def test_coerce_columns(spark):
     assert coerce_columns(df, ["v", "w"]).first() == ("a", 2.0, None)
 
 
-@pytest.mark.parametrize("resolve", [unique_panel_rows])
+@pytest.mark.parametrize("resolve", [unique_panel_rows, current_live_state])
 def test_rows_are_dealt_by_key_before_they_are_compared(spark, resolve):
     rows = spark.range(6).selectExpr("cast(id % 3 as string) id", "id % 3 round", "id landed_at", "'x' feature_a")
     found = resolve(rows)
