@@ -2,7 +2,7 @@
 
 import pytest
 
-from erawise.operators.keys import join_keys, sized_broadcast
+from erawise.operators.keys import dealt, join_keys, sized_broadcast
 
 
 def _plan(df) -> str:
@@ -28,3 +28,10 @@ def test_broadcast_only_within_bound(spark):
     assert "BroadcastHashJoin" in _plan(joined)
     assert joined.count() == 500
     assert sized_broadcast(small, max_rows=4) is small
+
+
+def test_dealt_rows_get_partitions_by_their_number(spark):
+    rows = spark.range(3000).selectExpr("id % 1000 as id")
+    found = dealt(rows, ["id"], rows_a_task=100).distinct()
+    assert found.rdd.getNumPartitions() == 30 and found.count() == 1000
+    assert dealt(rows, ["id"]).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
