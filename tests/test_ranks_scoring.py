@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from erawise.functions.normal import inverse_normal_cdf, with_inverse_normal_cdf
 from erawise.operators.ranks import approximate_uniform, tied_ranks, value_ranks, with_ranges
 from erawise.operators.scoring import (
-    approximate_era_correlation, era_contribution, era_correlation, score_summary)
+    approximate_era_correlation, era_contribution, era_correlation, score_summary, single_model_report)
 from erawise.plans import scoring
 
 ND = NormalDist()
@@ -194,3 +194,13 @@ def test_rows_are_shuffled_by_era_and_range_before_ranking(spark):
         assert ranked.count() == 100
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_report_computes_the_scored_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+    value = F.udf(lambda i: computed.add(1) or (i * 37 % 101) / 101, "double")
+    scored = spark.range(200).select(
+        F.format_string("%04d", F.col("id") % 2).alias("era"), value("id").alias("prediction"), (F.col("id") % 5 / 4).alias("target"),
+        (F.col("id") % 7 / 7).alias("meta_model"), F.lit(1).alias("f"))
+    report = {r.metric: r.n_eras for r in single_model_report(scored, ["f"]).collect()}
+    assert report == {"corr": 2, "mmc": 2} and computed.value == 200
