@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from erawise.functions.eras import era_number
 from erawise.models.deployment import deploy_model, make_current, score_live, store_model
-from erawise.models.gbt import MANAGED, predict, save_model, train_gbt, training_rows
+from erawise.models.gbt import MANAGED, at_once, predict, save_model, train_gbt, training_rows
 from erawise.operators.keys import sized_broadcast
 from erawise.operators.prepare import downsample_eras, era_positions, select_features
 from erawise.operators.scoring import (
@@ -154,15 +154,13 @@ def training_data_tradeoff(spark: SparkSession, root: str, feature_sets: Sequenc
     train = rows.where("data_type = 'train'")
     last = int(train.agg(F.max("era")).first()[0])
     held_out = rows.where("data_type = 'validation'").where(era_number(F.col("era")) >= last + KNOWN_AFTER)
-    facts, predicted = [], []
-    for stride in strides:
-        kept = training_rows(downsample_eras(train, stride) if stride > 1 else train)
-        n_eras, n_rows = kept.agg(F.count_distinct("era"), F.count(F.lit(1))).first()
-        for name, features in sets.items():
-            model = train_gbt(kept, features, MANAGED)
-            predicted.append(predict(held_out, model, ["era", "target"]).withColumns(
-                {"feature_set": F.lit(name), "stride": F.lit(stride)}))
-            facts.append((name, stride, len(features), n_eras, n_rows))
+    kept = {stride: training_rows(downsample_eras(train, stride) if stride > 1 else train) for stride in strides}
+    sizes = {stride: kept[stride].agg(F.count_distinct("era"), F.count(F.lit(1))).first() for stride in strides}
+    choices = [(name, stride) for stride in strides for name in sets]
+    models = at_once(spark, lambda choice: train_gbt(kept[choice[1]], sets[choice[0]], MANAGED), choices)
+    predicted = [predict(held_out, model, ["era", "target"]).withColumns(
+        {"feature_set": F.lit(name), "stride": F.lit(stride)}) for (name, stride), model in zip(choices, models)]
+    facts = [(name, stride, len(sets[name]), *sizes[stride]) for name, stride in choices]
     keys = ["feature_set", "stride"]
     scores = era_correlation(materialize(reduce(DataFrame.unionByName, predicted)), [*keys, "era"], "prediction")
     facts = spark.createDataFrame(facts, "feature_set string, stride int, n_features int, n_train_eras long, n_train_rows long")
